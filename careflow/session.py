@@ -10,6 +10,8 @@ temporary folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -71,3 +73,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def work_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's own intermediate or output tables, inside the
+    session's shared checkpoint folder."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/careflow-work/{name}-{uuid.uuid4().hex}"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careflow.schemas import SOURCE_SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -15,19 +14,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a landing or raw folder with its declared schema, so an empty or
-    missing folder reads as an empty table instead of failing."""
-    from careflow.schemas import ENCOUNTERS
-    from pyspark.sql.types import StructField, TimestampType, StructType
-    schema = SOURCE_SCHEMAS[name]
-    if name == "encounters":
-        schema = StructType(ENCOUNTERS.fields + [StructField("start_month", TimestampType(), True)])
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # a folder that does not exist yet holds no rows
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
