@@ -186,7 +186,7 @@ class FeatureLookup:
 # The readmission model's three lookups: patient features by the encounter's
 # patient, encounter features and age by the encounter id.
 READMISSION_LOOKUPS = (
-    FeatureLookup("pat_features", "id", "patient", tuple(PATIENT_FEATURE_COLUMNS)),
+    FeatureLookup("pat_features", "id", "patient", ("income", *PATIENT_FEATURE_COLUMNS[:-1])),
     FeatureLookup("enc_features", "encounter_id", "id", tuple(ENCOUNTER_FEATURE_COLUMNS)),
     FeatureLookup("age_at_enc_features", "encounter_id", "id", tuple(AGE_FEATURE_COLUMNS)),
 )
