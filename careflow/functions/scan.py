@@ -91,42 +91,49 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], bucket: Column,
 
 
 def neighbor_values(df: DataFrame, keys: Sequence[str], bucket: Column,
-                    order: Sequence[Column], values: Sequence[str],
+                    order: Sequence[str], values: Sequence[str],
                     direction: str = "previous", prefix: str = "prev_",
                     exists_col: str | None = None) -> DataFrame:
     """Add the previous (``lag``) or next (``lead``) row's values per key.
 
-    Adds ``prefix + value`` for each value column and, when ``exists_col`` is
-    given, a boolean telling whether a neighbouring row exists at all (a
-    neighbour may exist while its value is NULL).
+    ``order`` names the columns of an ascending, NULLs-first row order that
+    must be total within a key. Adds ``prefix + value`` for each value column
+    and, when ``exists_col`` is given, a boolean telling whether a
+    neighbouring row exists at all (a neighbour may exist while its value is
+    NULL).
+
+    The window runs once, inside each (key, bucket). The row each bucket hands
+    to its neighbour bucket (its last row going forward, its first going
+    backward) comes from a partial aggregate: the max (or min) of a struct of
+    the order columns, whose ordering is the same ascending NULLs-first one.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")
-    keys = list(keys)
+    keys, order, values = list(keys), list(order), list(values)
     kb = keys + [_BUCKET]
     data = _with_bucket(df, bucket)
-    w_in = Window.partitionBy(*kb).orderBy(*order)
+    w_in = Window.partitionBy(*kb).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     w_out = Window.partitionBy(*keys).orderBy(F.col(_BUCKET).asc())
     shift = F.lag if direction == "previous" else F.lead
-    edge_shift = F.lead if direction == "previous" else F.lag
+    pick = F.max if direction == "previous" else F.min
 
     local = data.withColumn("__at_edge", shift(F.lit(1)).over(w_in).isNull())
-    local = local.withColumn("__far_edge", edge_shift(F.lit(1)).over(w_in).isNull())
     for v in values:
         local = local.withColumn(f"__n_{v}", shift(F.col(v)).over(w_in))
 
-    # One row per (key, bucket): the values its far edge hands to the next bucket.
-    edges = local.filter(F.col("__far_edge")).select(*kb, *[F.col(v).alias(f"__e_{v}") for v in values])
+    edge_fields = [F.col(c).alias(f"__o{i}") for i, c in enumerate(order)] + \
+                  [F.col(v).alias(f"__v_{v}") for v in values]
+    edges = data.groupBy(*kb).agg(pick(F.struct(*edge_fields)).alias("__edge"))
     carry = edges.select(
         *kb,
         shift(F.lit(1)).over(w_out).isNotNull().alias("__carry_exists"),
-        *[shift(F.col(f"__e_{v}")).over(w_out).alias(f"__c_{v}") for v in values])
+        *[shift(F.col(f"__edge.__v_{v}")).over(w_out).alias(f"__c_{v}") for v in values])
     joined = local.join(carry, on=kb, how="inner")
     at_edge = F.col("__at_edge")
     for v in values:
         joined = joined.withColumn(prefix + v, F.when(at_edge, F.col(f"__c_{v}")).otherwise(F.col(f"__n_{v}")))
     if exists_col:
         joined = joined.withColumn(exists_col, F.when(at_edge, F.col("__carry_exists")).otherwise(F.lit(True)))
-    drop = [_BUCKET, "__at_edge", "__far_edge", "__carry_exists"]
+    drop = [_BUCKET, "__at_edge", "__carry_exists"]
     drop += [f"__n_{v}" for v in values] + [f"__c_{v}" for v in values]
     return joined.drop(*drop)

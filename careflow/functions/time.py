@@ -56,3 +56,12 @@ def seconds_between(later, earlier) -> Column:
 def micros_between(later, earlier) -> Column:
     """Exact microseconds from ``earlier`` to ``later``."""
     return F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for a UTC date or date-time ("2018-01-01",
+    "2018-01-01 06:30:00"), independent of the session time zone."""
+    import datetime as dt
+    value = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    micros = int((value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds() * 1_000_000)
+    return F.timestamp_micros(F.lit(micros))

@@ -40,7 +40,7 @@ def readmission_label(enc: DataFrame, days: int = 30, direction: str = "backward
     rows = encounter_timeline(enc)
     valid = rows.filter(F.col("patient").isNotNull() & F.col("start").isNotNull())
     invalid = rows.filter(F.col("patient").isNull() | F.col("start").isNull())
-    order = [F.col("start").asc(), F.col("stop").asc(), F.col("id").asc()]
+    order = ["start", "stop", "id"]
     bucket = utc_day_number("start")
     if direction == "backward":
         scanned = neighbor_values(valid, ["patient"], bucket, order, ["stop"], "previous",
