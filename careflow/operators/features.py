@@ -236,7 +236,7 @@ def readmission_feature_tables(enc: DataFrame, pat: DataFrame) -> dict:
     }
 
 
-# Reference SQL (DuckDB) for the feature queries.
+# DuckDB SQL stating the same results for the feature queries.
 PATIENT_FEATURES_SQL = """
 SELECT DISTINCT id, birthdate, income,
   CAST(coalesce(marital = 'M', false) AS BIGINT) AS marital_m, CAST(coalesce(marital = 'S', false) AS BIGINT) AS marital_s,

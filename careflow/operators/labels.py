@@ -100,7 +100,7 @@ def monthly_encounter_volume(enc: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("encounters"))
 
 
-# Reference SQL (DuckDB) for the label queries, over views named after the tables.
+# DuckDB SQL stating the same results for the label queries, over views named after the tables.
 READMISSION_LABEL_SQL = """
 WITH base AS (
   SELECT DISTINCT id, patient, CAST(start AS TIMESTAMP) AS start, CAST(stop AS TIMESTAMP) AS stop

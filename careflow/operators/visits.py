@@ -282,7 +282,7 @@ def final_visit_ids(candidates: DataFrame) -> DataFrame:
     return best.select("encounter_id", F.col("__best.visit_occurrence_id_new").alias("visit_occurrence_id_new"))
 
 
-# Reference SQL (DuckDB) for the visit queries, over views named after the tables.
+# DuckDB SQL stating the same results for the visit queries, over views named after the tables.
 _ENC = """enc AS (
   SELECT id, CAST(start AS TIMESTAMP) AS start, CAST(stop AS TIMESTAMP) AS stop, patient, encounterclass
   FROM encounters)"""

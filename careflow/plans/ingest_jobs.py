@@ -39,7 +39,7 @@ def monthly_ingest_increment(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest_catch_up(sources, root)
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same results.
 MONTH_PARTITIONED_ENCOUNTERS_SQL = """
 SELECT id, CAST(start AS TIMESTAMP) AS start, CAST(stop AS TIMESTAMP) AS stop, patient, organization, provider,
        payer, encounterclass, code, description, base_encounter_cost, total_claim_cost, payer_coverage,

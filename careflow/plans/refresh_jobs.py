@@ -210,7 +210,7 @@ def incremental_feature_merge_job(spark: SparkSession, base_dir: str) -> DataFra
     return incremental_feature_merge_catch_up(read_table(spark, base_dir, "encounters"))
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same results.
 _OP = """op AS (
   SELECT p.person_id FROM person p
   JOIN (SELECT DISTINCT patient FROM encounters WHERE patient IS NOT NULL) s ON p.person_source_value = s.patient)"""
