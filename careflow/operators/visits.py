@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.numbering import dense_number
-from careflow.functions.scan import running_aggregates
+from careflow.functions.scan import neighbor_values, running_aggregates
 from careflow.functions.time import date_midnight, utc_date, utc_day_number
 
 IP_CLASSES = ("inpatient",)
@@ -121,29 +121,25 @@ def stay_end_assignment(enc: DataFrame, classes: Sequence[str] = IP_CLASSES) ->
     """Forward as-of match of each distinct stay start to the earliest episode
     end date of its patient whose 00:00 UTC instant is at or after the start.
 
-    Runs as one timeline of starts and ends per patient scanned backwards in
-    time with a running minimum, instead of a per-patient theta join whose
-    cost grows with the square of the longest history. A stay starting after
-    00:00 on its episode's last day takes a later episode's end, or drops out
-    when there is none.
+    Episodes come from the same stays, so the match is local: every earlier
+    episode ends before the stay's episode begins, its own episode qualifies
+    unless the stay starts after 00:00 on the episode's last day, and then
+    the next episode (which starts after that day) does. So each start takes
+    its own episode's end or the next one's, found with a neighbour scan over
+    the episode table and one equi-join; a start in the last episode with no
+    qualifying end drops out.
     """
-    stays = inpatient_stays(enc, classes)
-    starts = (stays.groupBy("patient", "encounterclass", "start")
-              .agg(F.min("id").alias("encounter_id"))
-              .select("patient", "encounterclass", F.col("start").alias("__t"), F.lit(1).alias("__kind"),
-                      "encounter_id", F.lit(None).cast("date").alias("__end")))
-    ends = (stay_episode_ends(enc, classes)
-            .select("patient", "encounterclass", date_midnight("episode_end_date").alias("__t"),
-                    F.lit(0).alias("__kind"), F.lit(None).cast("string").alias("encounter_id"),
-                    F.col("episode_end_date").alias("__end")))
-    timeline = starts.unionByName(ends)
-    scanned = running_aggregates(
-        timeline, ["patient", "encounterclass"], utc_day_number("__t"),
-        [F.col("__t").desc(), F.col("__kind").asc()], [("min", "__end", "visit_end_date")],
-        bucket_descending=True)
-    return (scanned.filter((F.col("__kind") == 1) & F.col("visit_end_date").isNotNull())
-            .select("encounter_id", "patient", "encounterclass",
-                    F.col("__t").alias("visit_start_date"), "visit_end_date"))
+    stays = stays_with_episodes(enc, classes)
+    keys = ["patient", "encounterclass"]
+    episodes = stays.groupBy(*keys, "episode_no").agg(F.max(utc_date("stop")).alias("__end"))
+    episodes = neighbor_values(episodes, keys, F.unix_date("__end").cast("long"), ["episode_no"], ["__end"],
+                               "next", prefix="__next")
+    starts = stays.groupBy(*keys, "start", "episode_no").agg(F.min("id").alias("encounter_id"))
+    joined = starts.join(episodes, on=[*keys, "episode_no"], how="inner")
+    end = F.when(date_midnight("__end") >= F.col("start"), F.col("__end")).otherwise(F.col("__next__end"))
+    return (joined.select("encounter_id", *keys, F.col("start").alias("visit_start_date"),
+                          end.alias("visit_end_date"))
+            .filter(F.col("visit_end_date").isNotNull()))
 
 
 def inpatient_visits(enc: DataFrame, classes: Sequence[str] = IP_CLASSES,
