@@ -117,6 +117,26 @@ def inpatient_episodes(enc: DataFrame, classes: Sequence[str] = IP_CLASSES) -> D
             .select(*VISIT_COLUMNS))
 
 
+def inpatient_readmission(enc: DataFrame, days: int = 30, classes: Sequence[str] = IP_CLASSES) -> DataFrame:
+    """30-day readmission between inpatient episodes.
+
+    Chained stays form one admission, so a transfer or an overnight return
+    does not count as a readmission. An episode is labelled 1 when the
+    patient's next episode starts less than ``days`` days after this
+    episode's last stop.
+    """
+    stays = stays_with_episodes(enc, classes)
+    keys = ["patient", "encounterclass"]
+    episodes = stays.groupBy(*keys, "episode_no").agg(
+        F.min("id").alias("encounter_id"), F.min("start").alias("episode_start"),
+        F.max("stop").alias("episode_stop"))
+    nxt = neighbor_values(episodes, keys, utc_day_number("episode_start"), ["episode_start", "episode_no"],
+                          ["episode_start"], "next", prefix="next_")
+    gap = F.unix_micros("next_episode_start") - F.unix_micros("episode_stop")
+    label = F.when(F.col("next_episode_start").isNotNull() & (gap < F.lit(days * 86400 * 1_000_000)), 1).otherwise(0)
+    return nxt.select("encounter_id", "patient", "episode_start", "episode_stop", label.cast("int").alias("readmit_30d"))
+
+
 def stay_end_assignment(enc: DataFrame, classes: Sequence[str] = IP_CLASSES) -> DataFrame:
     """Forward as-of match of each distinct stay start to the earliest episode
     end date of its patient whose 00:00 UTC instant is at or after the start.
@@ -328,6 +348,27 @@ INPATIENT_EPISODES_SQL = "WITH " + _EPISODES + """
 SELECT encounter_id, patient, encounterclass, visit_start_date, episode_end_date AS visit_end_date FROM episodes
 """
 
+INPATIENT_READMISSION_SQL = "WITH " + _STAYS + """,
+reach AS (
+  SELECT *, max(CAST(CAST(stop AS DATE) + 1 AS TIMESTAMP)) OVER (
+      PARTITION BY patient, encounterclass ORDER BY start, stop, id NULLS FIRST
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_reach
+  FROM (SELECT DISTINCT * FROM stays)),
+numbered AS (
+  SELECT *, sum(CASE WHEN prev_reach IS NULL OR start > prev_reach THEN 1 ELSE 0 END) OVER (
+      PARTITION BY patient, encounterclass ORDER BY start, stop, id NULLS FIRST
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode_no
+  FROM reach),
+ep AS (
+  SELECT min(id) AS encounter_id, patient, encounterclass, min(start) AS episode_start, max(stop) AS episode_stop
+  FROM numbered GROUP BY patient, encounterclass, episode_no),
+nx AS (SELECT *, lead(episode_start) OVER (PARTITION BY patient, encounterclass ORDER BY episode_start) AS nxt FROM ep)
+SELECT encounter_id, patient, episode_start, episode_stop,
+       CAST(CASE WHEN nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(episode_stop) < 2592000000000 THEN 1 ELSE 0 END
+            AS INTEGER) AS readmit_30d
+FROM nx
+"""
+
 _ASSIGNED = _EPISODES + """,
 starts AS (SELECT patient, encounterclass, start, min(id) AS encounter_id FROM stays GROUP BY 1, 2, 3),
 assigned AS (

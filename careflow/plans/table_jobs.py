@@ -87,6 +87,10 @@ def inpatient_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits.inpatient_episodes(_enc(spark, base_dir))
 
 
+def inpatient_readmission(spark: SparkSession, base_dir: str) -> DataFrame:
+    return visits.inpatient_readmission(_enc(spark, base_dir))
+
+
 def emergency_same_start_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits.emergency_same_start_pairs(_enc(spark, base_dir))
 
