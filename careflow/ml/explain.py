@@ -64,9 +64,12 @@ def shapley_attribution(model: PipelineModel, rows: DataFrame, features: Sequenc
                                   F.lit(added).cast("string").alias("added")))
     plan = F.array(*steps)
 
+    # A deterministic row tag (id and feature values), so a recomputed task
+    # after a lost executor tags every row exactly as before. Identical rows
+    # have identical attributions and collapse into one.
     x = rows.select(F.col(id_col).alias("__id"),
-                    F.monotonically_increasing_id().alias("__row"),
-                    *[F.col(f).cast("double").alias(f) for f in features])
+                    F.xxhash64(F.col(id_col), *[F.col(f) for f in features]).alias("__row"),
+                    *[F.col(f).cast("double").alias(f) for f in features]).distinct()
     expanded = (x.select("*", F.posexplode(bg).alias("__b", "__bg"))
                 .select("*", F.explode(plan).alias("__step")))
     hybrid = expanded.select(
