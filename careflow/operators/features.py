@@ -88,10 +88,12 @@ def patient_features(pat: DataFrame) -> DataFrame:
     return pat.select("id", "birthdate", "income", *dummies).distinct()
 
 
-def encounter_features(enc: DataFrame) -> DataFrame:
+def encounter_features(enc: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Encounter and patient id, the three costs, length in whole seconds and
-    six case-sensitive class dummies; distinct rows."""
+    six case-sensitive class dummies; distinct rows. ``carry`` names extra
+    columns kept in front (for example the month a row landed in)."""
     return enc.select(
+        *carry,
         F.col("id").alias("encounter_id"), F.col("patient").alias("patient_id"),
         "base_encounter_cost", "total_claim_cost", "payer_coverage",
         seconds_between("stop", "start").cast("long").alias("enc_length"),
@@ -141,8 +143,8 @@ def feature_table_create(df: DataFrame, keys: Sequence[str], path: str,
     rows as the keyed table at ``path`` and return the table as written."""
     accepted, rejected = validate_keys(df, keys)
     if reject_path:
-        rejected.write.mode("overwrite").parquet(reject_path)
-    accepted.write.mode("overwrite").parquet(path)
+        rejected.write.mode("errorifexists").parquet(reject_path)
+    accepted.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -162,7 +164,7 @@ def write_upsert(spark: SparkSession, current_path: str, updates: DataFrame, key
         raise ValueError("a merge must write to a new location, not over its own input")
     current = spark.read.parquet(current_path)
     merged = feature_upsert(current, updates, keys)
-    merged.write.mode("overwrite").parquet(out_path)
+    merged.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from careflow.operators import features, ingest, labels, monitor, omop, visits
 from careflow.schemas import CHILD_TABLES
-from careflow.functions.time import seconds_between, utc_month_start
+from careflow.functions.time import utc_month_start
 from careflow.session import work_path
 from careflow.sources.tables import read_table
 
@@ -73,11 +73,11 @@ def merge_into_feature_table(spark: SparkSession, table_root: str, rows: DataFra
     v = latest_version(spark, table_root)
     nxt = 1 if v is None else v + 1
     root = table_root.rstrip("/")
-    rejected.write.mode("overwrite").parquet(f"{root}/_rejected/v{nxt}")
-    accepted.write.mode("overwrite").parquet(f"{root}/_staged/v{nxt}")
+    rejected.write.mode("errorifexists").parquet(f"{root}/_rejected/v{nxt}")
+    accepted.write.mode("errorifexists").parquet(f"{root}/_staged/v{nxt}")
     staged = spark.read.schema(rows.schema).parquet(f"{root}/_staged/v{nxt}")
     current = read_feature_table(spark, table_root, rows.schema)
-    features.feature_upsert(current, staged, keys).write.mode("overwrite").parquet(f"{root}/v{nxt}")
+    features.feature_upsert(current, staged, keys).write.mode("errorifexists").parquet(f"{root}/v{nxt}")
     return staged, spark.read.schema(rejected.schema).parquet(f"{root}/_rejected/v{nxt}")
 
 
@@ -113,7 +113,7 @@ def incremental_feature_merge_catch_up(enc: DataFrame) -> DataFrame:
     month, never a per-month rewrite of the whole table.
     """
     rows = enc.filter(F.col("start").isNotNull()).withColumn("landed_month", utc_month_start("start"))
-    feats = rows.select("landed_month", *_feature_exprs()).distinct()
+    feats = features.encounter_features(rows, carry=["landed_month"])
     cols = [c for c in feats.columns if c not in ("landed_month", "encounter_id")]
     row = F.struct(*cols)
     per_month = (feats.filter(F.col("encounter_id").isNotNull())
@@ -125,13 +125,6 @@ def incremental_feature_merge_catch_up(enc: DataFrame) -> DataFrame:
         .select(*features.encounter_features(enc).columns)
 
 
-def _feature_exprs():
-    return [F.col("id").alias("encounter_id"), F.col("patient").alias("patient_id"), "base_encounter_cost",
-            "total_claim_cost", "payer_coverage", seconds_between("stop", "start").cast("long").alias("enc_length"),
-            *[features.dummy("encounterclass", v).alias(f"encounterclass_{v}")
-              for v in features.ENCOUNTER_CLASS_CATEGORIES]]
-
-
 def merge_month_features(spark: SparkSession, table_root: str, month_encounters: DataFrame) -> tuple:
     """After one month has landed: compute its encounter features and merge
     the accepted keys into the versioned encounter feature table."""

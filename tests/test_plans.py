@@ -51,3 +51,10 @@ def test_episode_ends_follow_the_running_ordinal_law(spark, sf_mid):
               .select("patient", F.date_sub(F.to_date(F.col("event_date")), 1).alias("end")).distinct())
     ends = visits.stay_episode_ends(enc).select("patient", F.col("episode_end_date").alias("end"))
     assert sorted(map(tuple, closed.collect())) == sorted(map(tuple, ends.collect()))
+
+
+def test_visit_ids_are_dense(spark, sf_mid):
+    av = table_jobs.all_visits(spark, sf_mid)
+    stats = av.agg(F.count("*").alias("n"), F.countDistinct("visit_occurrence_id").alias("d"),
+                   F.min("visit_occurrence_id").alias("lo"), F.max("visit_occurrence_id").alias("hi")).first()
+    assert stats.n == stats.d == stats.hi and stats.lo == 1
