@@ -243,6 +243,10 @@ def all_visits(enc: DataFrame, ip_classes: Sequence[str] = IP_CLASSES,
     return numbered.select("visit_occurrence_id", *VISIT_COLUMNS)
 
 
+def _floor_div_micros(micros, unit: int):
+    return ((micros - F.pmod(micros, F.lit(unit))) / F.lit(unit)).cast("long")
+
+
 def _class_group(col: str, ip: Sequence[str], er: Sequence[str], op: Sequence[str]):
     c = F.col(col)
     return (F.when(c.isin(list(ip)), "IP").when(c.isin(list(er)), "ER")
@@ -256,22 +260,37 @@ def encounter_visit_candidates(enc: DataFrame, visits: DataFrame,
     """Interval join: every encounter row with every visit of its patient
     whose span contains its start, with eligibility and priority.
 
-    Each visit is listed once per UTC day it spans and encounters are joined
-    on (patient, day of start), so the equi-join key spreads a long history
-    over many tasks and only visits sharing the encounter's day are compared.
+    Each visit is listed once per time bucket it spans and encounters are
+    joined on (patient, bucket of their start), so the equi-join key spreads a
+    long history over many tasks and only visits sharing the encounter's
+    bucket are compared. Visits of at most a day (emergency and outpatient
+    visits, short stays) use hour buckets, longer ones day buckets, so a
+    patient with many visits a day is compared hour by hour.
     """
+    hour_micros = 3_600_000_000
     e = (enc.filter(F.col("patient").isNotNull() & F.col("start").isNotNull())
          .select(F.col("id").alias("encounter_id"), "patient", "encounterclass", "start", "stop",
-                 utc_day_number("start").alias("__day")))
+                 utc_day_number("start").alias("__day"),
+                 _floor_div_micros(F.unix_micros("start"), hour_micros).alias("__hour")))
     v = (visits.filter(F.col("patient").isNotNull() & F.col("visit_start_date").isNotNull()
                        & F.col("visit_end_date").isNotNull()
                        & (F.col("visit_end_date") >= F.col("visit_start_date")))
          .select(F.col("patient").alias("__vpatient"), "visit_occurrence_id",
-                 F.col("encounterclass").alias("visit_class"), "visit_start_date", "visit_end_date",
-                 F.explode(F.sequence(utc_day_number("visit_start_date"),
-                                      utc_day_number("visit_end_date"))).alias("__vday")))
-    joined = e.join(v, (e["patient"] == v["__vpatient"]) & (e["__day"] == v["__vday"])
-                    & (v["visit_start_date"] <= e["start"]) & (e["start"] <= v["visit_end_date"]), "inner")
+                 F.col("encounterclass").alias("visit_class"), "visit_start_date", "visit_end_date"))
+    span = F.unix_micros("visit_end_date") - F.unix_micros("visit_start_date")
+    short = v.filter(span <= F.lit(24 * hour_micros)).select(
+        "*", F.explode(F.sequence(_floor_div_micros(F.unix_micros("visit_start_date"), hour_micros),
+                                  _floor_div_micros(F.unix_micros("visit_end_date"), hour_micros))).alias("__vb"))
+    long = v.filter(span > F.lit(24 * hour_micros)).select(
+        "*", F.explode(F.sequence(utc_day_number("visit_start_date"),
+                                  utc_day_number("visit_end_date"))).alias("__vb"))
+
+    def contained(side, bucket_col):
+        return e.join(side, (e["patient"] == side["__vpatient"]) & (e[bucket_col] == side["__vb"])
+                      & (side["visit_start_date"] <= e["start"]) & (e["start"] <= side["visit_end_date"]),
+                      "inner").drop("__vb")
+
+    joined = contained(short, "__hour").unionByName(contained(long, "__day"))
     eg = _class_group("encounterclass", ip_classes, er_classes, op_classes)
     vg = _class_group("visit_class", ip_classes, er_classes, op_classes)
     vs, st = F.col("visit_start_date"), F.col("start")
