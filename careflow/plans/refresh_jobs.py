@@ -132,6 +132,22 @@ def merge_month_features(spark: SparkSession, table_root: str, month_encounters:
                                     ["encounter_id"])
 
 
+def incremental_feature_merge(enc: DataFrame, work_root: str) -> DataFrame:
+    """Land encounters by UTC start month and, after each month, merge its
+    encounter features into the versioned encounter feature table. Encounters
+    are staged partitioned by month first, so each month's merge reads only
+    its own partition. Returns the table after the last month."""
+    spark = enc.sparkSession
+    root = work_root.rstrip("/")
+    staged = ingest.month_partitioned_write(enc.filter(F.col("start").isNotNull()), f"{root}/staged")
+    months = [r[0] for r in staged.select("start_month").distinct().orderBy("start_month").collect()]
+    table = f"{root}/enc_features"
+    for month in months:
+        rows = staged.filter(F.col("start_month") == F.lit(month)).drop("start_month")
+        merge_month_features(spark, table, rows)
+    return read_feature_table(spark, table, features.encounter_features(enc).schema)
+
+
 def monthly_refresh(spark: SparkSession, sources: dict, root: str, model, model_version: str = "current",
                     catch_up: bool = False) -> DataFrame:
     """The scheduled monthly run, as one job of stored steps.
@@ -200,7 +216,7 @@ def feature_store_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_feature_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return incremental_feature_merge_catch_up(read_table(spark, base_dir, "encounters"))
+    return incremental_feature_merge(read_table(spark, base_dir, "encounters"), work_path(spark, "feature-merge"))
 
 
 # DuckDB SQL stating the same results.

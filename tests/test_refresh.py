@@ -23,3 +23,22 @@ def test_feature_store_second_run_changes_nothing(spark, odd_dir, scratch):
     b = sorted(map(tuple, refresh_jobs.feature_store_refresh(enc, pat, f"{scratch}/store").collect()))
     t2 = sorted(map(str, spark.read.parquet(f"{scratch}/store/enc_features/v2").collect()))
     assert a == b and t1 == t2
+
+
+def test_month_by_month_merge_equals_one_pass(spark, scratch):
+    import datetime as dt
+    from test_visit_fixture import enc_df
+    d = dt.datetime
+    rows = [("a", "p", "wellness", d(2020, 1, 3), d(2020, 1, 3, 1)),
+            ("b", "p", "emergency", d(2020, 1, 9), d(2020, 1, 9, 2)),
+            ("b", "p", "emergency", d(2020, 1, 9), d(2020, 1, 9, 5)),   # conflicting re-send in one month
+            ("a", "p", "wellness", d(2020, 2, 3), d(2020, 2, 3, 4)),    # re-send in a later month
+            ("c", "q", "inpatient", d(2020, 3, 1), d(2020, 3, 4)),
+            ("b", "q", "ambulatory", d(2020, 3, 2), d(2020, 3, 2, 1)),
+            (None, "q", "ambulatory", d(2020, 3, 2), d(2020, 3, 2, 1))]
+    enc = enc_df(spark, rows)
+    stepwise = refresh_jobs.incremental_feature_merge(enc, f"{scratch}/merge")
+    one_pass = refresh_jobs.incremental_feature_merge_catch_up(enc)
+    assert sorted(map(str, stepwise.collect())) == sorted(map(str, one_pass.collect()))
+    got = {r.encounter_id: r.enc_length for r in stepwise.collect()}
+    assert got == {"a": 4 * 3600, "b": 3600, "c": 3 * 86400}
