@@ -80,3 +80,16 @@ def test_sample_is_stable_and_near_fraction(spark):
     b = ingest.sample_rows(df.repartition(11), 0.02, seed=42)
     assert sorted(r.id for r in a.collect()) == sorted(r.id for r in b.collect())
     assert abs(a.count() - 1000) < 4 * 1000 ** 0.5
+
+
+def test_csv_header_must_match_declared_columns(spark, scratch):
+    import pytest
+    row = [("2020-01-01", None, "p", "e", "1", "x")]
+    good = spark.createDataFrame(row, "start string, stop string, patient string, encounter string, code string, "
+                                      "description string")
+    good.write.option("header", True).csv(f"{scratch}/good")
+    assert csv_typed_read(spark, f"{scratch}/good", "conditions").count() == 1
+    bad = good.withColumnRenamed("description", "descr")
+    bad.write.option("header", True).csv(f"{scratch}/bad")
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        csv_typed_read(spark, f"{scratch}/bad", "conditions").collect()
