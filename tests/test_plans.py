@@ -3,7 +3,6 @@ filters and column pruning reach the Parquet scan."""
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 
 import pytest
