@@ -30,6 +30,7 @@ def executed_plan(df) -> str:
 def test_plan_has_no_python_and_no_whole_table_single_task(spark, sf_small, name):
     plan = executed_plan(getattr(table_jobs, name)(spark, sf_small))
     assert not any(node in plan for node in PYTHON_NODES)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     for match in re.finditer(r"Exchange SinglePartition", plan):
         # A single task may only see one row per partition: partial aggregates
         # of a global aggregate, or the offsets of the distributed numbering.
