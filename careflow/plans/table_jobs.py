@@ -171,6 +171,11 @@ def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
                                          read_table(spark, base_dir, "readmission_predictions"))
 
 
+def monthly_auc_by_model_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitor.monthly_auc_by_model_version(cohort(spark, base_dir),
+                                                read_table(spark, base_dir, "readmission_predictions"))
+
+
 def accuracy_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = monitor.scored_pairs(cohort(spark, base_dir), read_table(spark, base_dir, "readmission_predictions"))
     pf = features.validate_keys(features.patient_features(_pat(spark, base_dir)), ["id"])[0]
