@@ -130,6 +130,10 @@ def omop_observation_period(spark: SparkSession, base_dir: str) -> DataFrame:
     return omop.omop_observation_period(omop.omop_person(_pat(spark, base_dir)), _enc(spark, base_dir))
 
 
+def observation_periods_with_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return omop.observation_periods_with_gaps(omop.omop_person(_pat(spark, base_dir)), _enc(spark, base_dir))
+
+
 def omop_visit_occurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     enc = _enc(spark, base_dir)
     all_v = visits.all_visits(enc)
