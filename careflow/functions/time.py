@@ -28,6 +28,11 @@ def utc_day_number(ts) -> Column:
     return _floor_div(F.unix_micros(_col(ts)), MICROS_PER_DAY)
 
 
+def utc_hour_number(ts) -> Column:
+    """Hours since 1970-01-01 00:00 UTC of a timestamp (a bucket key)."""
+    return _floor_div(F.unix_micros(_col(ts)), MICROS_PER_DAY // 24)
+
+
 def utc_date(ts) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(utc_day_number(ts).cast("int"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from careflow.functions.numbering import dense_number
 from careflow.functions.scan import neighbor_values, running_aggregates
-from careflow.functions.time import date_midnight, utc_date, utc_day_number
+from careflow.functions.time import date_midnight, utc_date, utc_day_number, utc_hour_number
 
 IP_CLASSES = ("inpatient",)
 ER_CLASSES = ("emergency", "urgent")
@@ -243,10 +243,6 @@ def all_visits(enc: DataFrame, ip_classes: Sequence[str] = IP_CLASSES,
     return numbered.select("visit_occurrence_id", *VISIT_COLUMNS)
 
 
-def _floor_div_micros(micros, unit: int):
-    return ((micros - F.pmod(micros, F.lit(unit))) / F.lit(unit)).cast("long")
-
-
 def _class_group(col: str, ip: Sequence[str], er: Sequence[str], op: Sequence[str]):
     c = F.col(col)
     return (F.when(c.isin(list(ip)), "IP").when(c.isin(list(er)), "ER")
@@ -270,8 +266,7 @@ def encounter_visit_candidates(enc: DataFrame, visits: DataFrame,
     hour_micros = 3_600_000_000
     e = (enc.filter(F.col("patient").isNotNull() & F.col("start").isNotNull())
          .select(F.col("id").alias("encounter_id"), "patient", "encounterclass", "start", "stop",
-                 utc_day_number("start").alias("__day"),
-                 _floor_div_micros(F.unix_micros("start"), hour_micros).alias("__hour")))
+                 utc_day_number("start").alias("__day"), utc_hour_number("start").alias("__hour")))
     v = (visits.filter(F.col("patient").isNotNull() & F.col("visit_start_date").isNotNull()
                        & F.col("visit_end_date").isNotNull()
                        & (F.col("visit_end_date") >= F.col("visit_start_date")))
@@ -279,8 +274,8 @@ def encounter_visit_candidates(enc: DataFrame, visits: DataFrame,
                  F.col("encounterclass").alias("visit_class"), "visit_start_date", "visit_end_date"))
     span = F.unix_micros("visit_end_date") - F.unix_micros("visit_start_date")
     short = v.filter(span <= F.lit(24 * hour_micros)).select(
-        "*", F.explode(F.sequence(_floor_div_micros(F.unix_micros("visit_start_date"), hour_micros),
-                                  _floor_div_micros(F.unix_micros("visit_end_date"), hour_micros))).alias("__vb"))
+        "*", F.explode(F.sequence(utc_hour_number("visit_start_date"),
+                                  utc_hour_number("visit_end_date"))).alias("__vb"))
     long = v.filter(span > F.lit(24 * hour_micros)).select(
         "*", F.explode(F.sequence(utc_day_number("visit_start_date"),
                                   utc_day_number("visit_end_date"))).alias("__vb"))
