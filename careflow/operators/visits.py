@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from careflow.functions.numbering import dense_number
 from careflow.functions.scan import neighbor_values, running_aggregates
 from careflow.functions.time import date_midnight, utc_date, utc_day_number, utc_hour_number
+from careflow.session import materialize
 
 IP_CLASSES = ("inpatient",)
 ER_CLASSES = ("emergency", "urgent")
@@ -147,9 +148,11 @@ def stay_end_assignment(enc: DataFrame, classes: Sequence[str] = IP_CLASSES) ->
     the next episode (which starts after that day) does. So each start takes
     its own episode's end or the next one's, found with a neighbour scan over
     the episode table and one equi-join; a start in the last episode with no
-    qualifying end drops out.
+    qualifying end drops out. The stays with their episode numbers feed two
+    branches, so they are materialised once instead of recomputing both
+    scans per branch.
     """
-    stays = stays_with_episodes(enc, classes)
+    stays = materialize(stays_with_episodes(enc, classes))
     keys = ["patient", "encounterclass"]
     episodes = stays.groupBy(*keys, "episode_no").agg(F.max(utc_date("stop")).alias("__end"))
     episodes = neighbor_values(episodes, keys, F.unix_date("__end").cast("long"), ["episode_no"], ["__end"],
