@@ -43,50 +43,50 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], bucket: Column,
     ``inclusive=False`` the frame holds only the preceding rows. When the
     row order is descending in time, pass ``bucket_descending=True`` so the
     buckets are visited in the same direction.
+
+    Each bucket's total is the inclusive running value on its last row, taken
+    from the same window, so the carry and the rows share one shuffle of the
+    input and the input plan runs once.
     """
     keys = list(keys)
     kb = keys + [_BUCKET]
     data = _with_bucket(df, bucket)
-    w_in = Window.partitionBy(*kb).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    w_rows = Window.partitionBy(*kb).orderBy(*order)
+    w_in = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    w_all = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bucket_order = F.col(_BUCKET).desc() if bucket_descending else F.col(_BUCKET).asc()
     w_out = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(
         Window.unboundedPreceding, -1)
 
-    local = data
-    totals_exprs = []
+    local = data.withColumn("__last", F.lead(F.lit(1)).over(w_rows).isNull())
     prior_exprs = []
     for i, (kind, value, out) in enumerate(aggs):
-        t = f"__t{i}"
         if kind == "count":
-            local = local.withColumn(f"__l{i}", F.count(F.lit(1)).over(w_in))
-            totals_exprs.append(F.count(F.lit(1)).alias(t))
-            prior_exprs.append(F.sum(t).over(w_out).alias(f"__p{i}"))
+            fn = F.count(F.lit(1))
         elif kind in ("sum", "max", "min"):
-            fn = getattr(F, kind)
-            local = local.withColumn(f"__l{i}", fn(value).over(w_in))
-            totals_exprs.append(fn(value).alias(t))
-            prior_exprs.append(fn(t).over(w_out).alias(f"__p{i}"))
+            fn = getattr(F, kind)(value)
         else:
             raise ValueError(f"unknown running aggregate {kind!r}")
+        local = local.withColumn(f"__l{i}", fn.over(w_in)).withColumn(f"__a{i}", fn.over(w_all))
+        combine = F.sum if kind in ("count", "sum") else getattr(F, kind)
+        prior_exprs.append(combine(f"__a{i}").over(w_out).alias(f"__p{i}"))
 
-    totals = data.groupBy(*kb).agg(*totals_exprs)
+    totals = local.filter(F.col("__last")).select(*kb, *[f"__a{i}" for i in range(len(aggs))])
     prior = totals.select(*kb, *prior_exprs)
     joined = local.join(prior, on=kb, how="inner")
 
     for i, (kind, _value, out) in enumerate(aggs):
         loc, pri = F.col(f"__l{i}"), F.col(f"__p{i}")
-        if kind in ("count", "sum"):
-            if kind == "count":
-                combined = loc + F.coalesce(pri, F.lit(0))
-            else:
-                combined = F.when(loc.isNull(), pri).when(pri.isNull(), loc).otherwise(loc + pri)
+        if kind == "count":
+            combined = loc + F.coalesce(pri, F.lit(0))
+        elif kind == "sum":
+            combined = F.when(loc.isNull(), pri).when(pri.isNull(), loc).otherwise(loc + pri)
         elif kind == "max":
             combined = F.greatest(loc, pri)
         else:
             combined = F.least(loc, pri)
         joined = joined.withColumn(out, combined)
-    drop = [_BUCKET] + [f"__l{i}" for i in range(len(aggs))] + [f"__p{i}" for i in range(len(aggs))]
+    drop = [_BUCKET, "__last"] + [f"__{p}{i}" for i in range(len(aggs)) for p in ("l", "a", "p")]
     return joined.drop(*drop)
 
 
