@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careflow.llm.joins import small_side
 from careflow.session import materialize
 from careflow.sources.tables import read_table
 
@@ -62,7 +63,7 @@ def keep_winners(docs: DataFrame, winners: DataFrame, digest: Column, id_col: st
     wanted = winners.select(F.col("digest").alias("__digest"), F.col("keep_id").alias("__keep_id"),
                             F.col("repeated").alias("__repeated"))
     found = docs.withColumn("__own", digest).join(
-        wanted, (F.col("__own") == F.col("__digest")) & F.col(id_col).eqNullSafe(F.col("__keep_id")))
+        small_side(materialize(wanted)), (F.col("__own") == F.col("__digest")) & F.col(id_col).eqNullSafe(F.col("__keep_id")))
     single = found.filter(~F.col("__repeated")).select(*names)
     again = found.filter("__repeated").groupBy("__own").agg(F.first(F.struct(*names)).alias("__row"))
     return single.unionByName(again.select("__row.*"))

@@ -20,12 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careflow.llm.joins import small_side
 from careflow.session import materialize
 from careflow.sources.tables import read_table
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
 _SYMBOL = "[#*$%&|<>]"
+_PLACE = (1 << 26) - 1  # places of words in a text
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 50  # per cent of words
@@ -44,21 +46,25 @@ def _with_covered_words(df: DataFrame) -> DataFrame:
     """Replace ``windows`` by ``n_repeat_words``, the number of words inside
     windows that occur twice or more.
 
-    Sorting (hash, place) pairs puts equal windows side by side. The places of
-    those are ordered again, and each window adds the words up to the next one,
-    three at most. Texts without equal windows skip the sorting. Each array has
-    a step of its own, because it is read twice in the next one.
+    Each window becomes one number, its hash's upper bits followed by its
+    place, so sorting plain numbers puts equal windows side by side. The places
+    of windows with an equal neighbour are ordered again, and each adds the
+    words up to the next one, three at most. Texts without equal windows skip
+    the sorting. Each array has a step of its own, because the next one reads
+    it more than once.
     """
     others = [c for c in df.columns if c != "windows"]
-    after_first = F.lit(2), F.lit(2 ** 31 - 1)
+    after_first = lambda array: F.slice(array, F.lit(2), F.greatest(F.size(array), F.lit(1)))
+    place = lambda number: number.bitwiseAND(_PLACE).cast("int")
+    window = lambda number: F.get("windows", place(number))
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    placed = df.select(*others, F.when(repeats, F.sort_array(
-        F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))).alias("placed"))
-    twins = F.zip_with("placed", F.slice("placed", *after_first),
-                       lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
-    places = placed.select(*others, F.array_sort(F.array_distinct(F.flatten(F.filter(
+    placed = df.select(*others, "windows", F.when(repeats, F.sort_array(F.transform(
+        "windows", lambda h, i: h.bitwiseAND(~_PLACE).bitwiseOR(i.cast("long"))))).alias("placed"))
+    twins = F.zip_with("placed", after_first("placed"), lambda a, b: F.when(
+        (a.bitwiseXOR(b) >= 0) & (a.bitwiseXOR(b) <= _PLACE) & (window(a) == window(b)), F.array(place(a), place(b))))
+    places = placed.select(*others, F.sort_array(F.array_distinct(F.flatten(F.filter(
         twins, lambda t: t.isNotNull())))).alias("places"))
-    steps = F.zip_with("places", F.slice("places", *after_first),
+    steps = F.zip_with("places", after_first("places"),
                        lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
     covered = F.aggregate(steps, F.lit(0), lambda total, step: total + step)
     return places.select(*others, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
@@ -136,7 +142,7 @@ def drop_rejected(docs: DataFrame, text_col: str = "text", host_col: str = "sour
         F.col("host").alias("__host"), F.col("text_key").alias("__key")).distinct()
     own = [F.coalesce(docs[host_col].cast("string"), F.lit("")) == F.col("__host"),
            text_key(F.coalesce(docs[text_col], F.lit(""))) == F.col("__key")]
-    return docs.join(rejected, own, "left_anti")
+    return docs.join(small_side(materialize(rejected)), own, "left_anti")
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,9 @@ end as soon as they can no longer win a register.
 
 Registers are grouped into bands. Documents that share a band are candidates,
 and candidates are verified by the exact Jaccard similarity of their whole
-texts. A band shared by very many
-documents never produces all pairs: its most connected document is compared
-with the others first, and only documents that are still in different groups
-after that are compared further.
+texts. A band shared by very many documents never produces all pairs: its most
+connected document is compared with the others first, and only documents that
+are still in different groups after that are compared further.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from careflow.llm.components import connected_components
 from careflow.llm.exact_dedup import keep_winners
+from careflow.llm.joins import small_side
 from careflow.llm.hashing import mix, windows, word_hashes
 from careflow.session import materialize
 from careflow.sources.tables import read_table
@@ -108,9 +108,10 @@ def _text_similarities(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of nodes whose whole texts are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+                         .select("node", "raw"))
     texts = docs.select(F.unhex(F.md5("text")).alias("raw"), "text").join(
-        wanted.select("node", "raw"), "raw").dropDuplicates(["node"]).select("node", "text")
+        small_side(wanted), "raw").dropDuplicates(["node"]).select("node", "text")
     joined = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
     measure = F.pandas_udf(_text_similarities, "double")
     return joined.filter(measure("a_text", "b_text") >= threshold).select("a", "b")
