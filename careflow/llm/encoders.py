@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -57,3 +58,9 @@ class TextIds:
         for (i, parts), first in zip(split, firsts, strict=True):
             out[i] = first + b"".join(map(known.__getitem__, parts[1:]))
         return out
+
+
+@lru_cache(maxsize=2)
+def shared_text_ids(tokenizer_file: str) -> TextIds:
+    """One encoder per worker process, so that later tasks find what earlier ones learnt."""
+    return TextIds(tokenizer_file)

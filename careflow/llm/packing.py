@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.functions.numbering import dense_number
-from careflow.llm.encoders import TextIds
+from careflow.llm.encoders import shared_text_ids
 from careflow.session import materialize
 from careflow.sources.tables import read_table
 
@@ -129,7 +129,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextIds(tokenizer_file)
+        encoder = shared_text_ids(tokenizer_file)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at:at + 1000]
