@@ -36,7 +36,7 @@ from careflow.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # two texts of similarity 0.8 share no band once in 14,000 cases
-PAIRS_AT_ONCE = 16  # bands with at most this many open members are compared in full
+PROBES = 64  # members of a band that are compared with all others in one round
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -121,44 +121,47 @@ def similar_groups(nodes: DataFrame, docs: DataFrame, threshold: float) -> DataF
     """(node, root) for nodes with a similar text; ``nodes`` holds distinct
     texts (node, raw, bands), ``docs`` the texts themselves.
 
-    A round works on the members of each band that are not all in one group.
-    The member that shares the most bands with others is compared with every
-    member outside its group, then leaves the band. Once few members are left
-    in a band, all its pairs are compared. Rounds end when every band is down
-    to one group or has had all pairs from different groups compared, so no
-    link between candidates is missed.
+    First, the member of each band that shares the most bands with others is
+    compared with all its members; that joins most true groups. Then each
+    member outside the band's largest group is compared with all members of
+    other groups, about ``PROBES`` of them in a round, so a round makes a
+    bounded number of pairs per member. Rounds end when every member outside
+    the largest group has had its turn: no link between candidates is missed.
     """
     rows = nodes.select("node", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").count().filter("count > 1")
     rows = materialize(rows.join(shared, "band"))
     popular = rows.groupBy("node").agg(F.sum("count").alias("popularity"))
-    rows = materialize(rows.drop("count").join(popular, "node").withColumn("root", F.col("node")))
-    links = compared = groups = None
+    best = rows.join(popular, "node").groupBy("band").agg(F.max(F.struct("popularity", "node"))["node"].alias("probe"))
+    pairs = rows.join(best, "band").filter("node != probe").select(
+        F.least("node", "probe").alias("a"), F.greatest("node", "probe").alias("b"))
+    rows = rows.select("band", "node", F.lit(False).alias("done"))
+    compared = materialize(pairs.distinct())
+    links = materialize(_verified(compared, nodes, docs, threshold))
+    groups, turn = connected_components(links), 0
     while True:
-        best = F.max(F.struct("popularity", "node", "root")).alias("probe")
-        bands = rows.groupBy("band").agg(best, F.count(F.lit(1)).alias("n"), F.min("root").alias("low"),
-                                         F.max("root").alias("high")).filter("low != high").drop("low", "high")
-        rows = materialize(rows.join(bands, "band"))
+        turn += 1
+        rows = rows.select("band", "node", "done").join(groups, "node", "left").withColumn(
+            "root", F.coalesce("root", "node"))
+        largest = rows.groupBy("band", "root").count().groupBy("band").agg(
+            F.max(F.struct("count", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("n_groups"))
+        rows = rows.join(largest.filter("n_groups > 1"), "band").withColumn(
+            "waiting", ~F.col("done") & (F.col("root") != F.col("main")))
+        waiting = rows.filter("waiting").groupBy("band").agg(F.ceil(F.count(F.lit(1)) / PROBES).alias("turns"))
+        rows = materialize(rows.join(waiting, "band").select(
+            "band", "node", "root", "done", (F.col("waiting") & (F.pmod(F.xxhash64(
+                "band", "node", F.lit(turn)), F.col("turns")) == 0)).alias("probes")))
         if rows.isEmpty():
-            break
-        small = F.lit(False) if compared is None else F.col("n") <= PAIRS_AT_ONCE
-        pairs = rows.filter(~small & (F.col("root") != F.col("probe.root"))).select(
-            F.least("node", "probe.node").alias("a"), F.greatest("node", "probe.node").alias("b"))
-        if compared is not None:
-            few = rows.filter(small).select("band", "node", "root")
-            pairs = pairs.unionByName(few.toDF("band", "a", "a_root").join(few.toDF("band", "b", "b_root"), "band")
-                                      .filter("a < b AND a_root != b_root").select("a", "b"))
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = materialize(pairs.distinct())
-        rows = rows.filter(~small & (F.col("node") != F.col("probe.node"))).drop("probe", "n")
-        if not pairs.isEmpty():
-            found = materialize(_verified(pairs, nodes, docs, threshold))
-            compared = pairs if compared is None else compared.unionByName(pairs)
-            links = found if links is None else links.unionByName(found)
-            groups = connected_components(links)
-            rows = rows.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        rows = materialize(rows)
-    return groups if groups is not None else rows.select("node", "root")
+            return groups
+        probes = rows.filter("probes").select("band", F.col("node").alias("probe"), F.col("root").alias("probe_root"))
+        pairs = rows.join(probes, "band").filter("root != probe_root").select(
+            F.least("node", "probe").alias("a"), F.greatest("node", "probe").alias("b")).distinct()
+        pairs = materialize(pairs.join(compared, ["a", "b"], "left_anti"))
+        found = _verified(pairs, nodes, docs, threshold)
+        compared = materialize(compared.unionByName(pairs))
+        links = materialize(links.unionByName(found))
+        groups = connected_components(links)
+        rows = rows.withColumn("done", F.col("done") | F.col("probes"))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
