@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careflow.session import materialize
+from careflow.llm.joins import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,23 +17,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     those ends; each pass at least halves the number of nodes that still have
     links. No neighbour list is ever gathered, so a node may have any number.
     """
-    links = materialize(links.filter("a != b").select("a", "b"))
+    links = stored(links.filter("a != b").select("a", "b"))
     found = None
     while found is None or not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        up = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
+        up = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
             "node", F.least("node", "low").alias("root")))
         moved = True
         while moved:
             above = up.select(F.col("node").alias("root"), F.col("root").alias("top"))
-            jumped = materialize(up.join(above, "root").select("node", F.col("top").alias("root"),
+            jumped = stored(up.join(above, "root").select("node", F.col("top").alias("root"),
                                                                (F.col("top") != F.col("root")).alias("moved")))
             moved = not jumped.filter("moved").isEmpty()
             up = jumped.drop("moved")
         ends = up.select(F.col("node").alias("root"), F.col("root").alias("top"))
-        found = up if found is None else materialize(found.join(ends, "root", "left").select(
+        found = up if found is None else stored(found.join(ends, "root", "left").select(
             "node", F.coalesce("top", "root").alias("root")))
-        links = materialize(
+        links = stored(
             links.join(up.toDF("a", "a_root"), "a").join(up.toDF("b", "b_root"), "b").filter("a_root != b_root")
             .select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b")).distinct())
     return found

@@ -1,10 +1,12 @@
-"""Joins of whole texts with a list that is often, but not always, small."""
+"""Stored intermediate tables, and joins of whole texts with short lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careflow.session import work_path
+
 BROADCAST_BYTES = 16 << 20
 
 
@@ -20,3 +22,15 @@ def small_side(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
                  for c, kind in stored.dtypes), F.lit(16))
     size = stored.agg(F.sum(width.cast("long"))).first()[0] or 0
     return F.broadcast(stored) if size <= limit else stored
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a table to the job's shared folder and read it back.
+
+    For tables that a loop builds on again and again: unlike a checkpoint, the
+    table read back carries nothing of the plan that made it, so the driver's
+    memory does not grow with the number of passes.
+    """
+    path = work_path(df.sparkSession, "pass")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

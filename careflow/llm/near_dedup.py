@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from careflow.llm.components import connected_components
 from careflow.llm.exact_dedup import keep_winners
-from careflow.llm.joins import small_side
 from careflow.llm.hashing import mix, windows, word_hashes
+from careflow.llm.joins import small_side, stored
 from careflow.session import materialize
 from careflow.sources.tables import read_table
 
@@ -108,7 +108,7 @@ def _text_similarities(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of nodes whose whole texts are similar enough."""
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
                          .select("node", "raw"))
     texts = docs.select(F.unhex(F.md5("text")).alias("raw"), "text").join(
         small_side(wanted), "raw").dropDuplicates(["node"]).select("node", "text")
@@ -130,14 +130,14 @@ def similar_groups(nodes: DataFrame, docs: DataFrame, threshold: float) -> DataF
     """
     rows = nodes.select("node", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").count().filter("count > 1")
-    rows = materialize(rows.join(shared, "band"))
+    rows = stored(rows.join(shared, "band"))
     popular = rows.groupBy("node").agg(F.sum("count").alias("popularity"))
     best = rows.join(popular, "node").groupBy("band").agg(F.max(F.struct("popularity", "node"))["node"].alias("probe"))
     pairs = rows.join(best, "band").filter("node != probe").select(
         F.least("node", "probe").alias("a"), F.greatest("node", "probe").alias("b"))
     rows = rows.select("band", "node", F.lit(False).alias("done"))
-    compared = materialize(pairs.distinct())
-    links = materialize(_verified(compared, nodes, docs, threshold))
+    compared = stored(pairs.distinct())
+    links = stored(_verified(compared, nodes, docs, threshold))
     groups, turn = connected_components(links), 0
     while True:
         turn += 1
@@ -148,7 +148,7 @@ def similar_groups(nodes: DataFrame, docs: DataFrame, threshold: float) -> DataF
         rows = rows.join(largest.filter("n_groups > 1"), "band").withColumn(
             "waiting", ~F.col("done") & (F.col("root") != F.col("main")))
         waiting = rows.filter("waiting").groupBy("band").agg(F.ceil(F.count(F.lit(1)) / PROBES).alias("turns"))
-        rows = materialize(rows.join(waiting, "band").select(
+        rows = stored(rows.join(waiting, "band").select(
             "band", "node", "root", "done", (F.col("waiting") & (F.pmod(F.xxhash64(
                 "band", "node", F.lit(turn)), F.col("turns")) == 0)).alias("probes")))
         if rows.isEmpty():
@@ -156,10 +156,10 @@ def similar_groups(nodes: DataFrame, docs: DataFrame, threshold: float) -> DataF
         probes = rows.filter("probes").select("band", F.col("node").alias("probe"), F.col("root").alias("probe_root"))
         pairs = rows.join(probes, "band").filter("root != probe_root").select(
             F.least("node", "probe").alias("a"), F.greatest("node", "probe").alias("b")).distinct()
-        pairs = materialize(pairs.join(compared, ["a", "b"], "left_anti"))
+        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"))
         found = _verified(pairs, nodes, docs, threshold)
-        compared = materialize(compared.unionByName(pairs))
-        links = materialize(links.unionByName(found))
+        compared = stored(compared.unionByName(pairs))
+        links = stored(links.unionByName(found))
         groups = connected_components(links)
         rows = rows.withColumn("done", F.col("done") | F.col("probes"))
 
@@ -177,7 +177,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = materialize(_text_sketches(texts).withColumn("row", F.monotonically_increasing_id()))
-    nodes = materialize(rows.select("raw", "words", "bands").dropDuplicates(["words"])
+    nodes = stored(rows.select("raw", "words", "bands").dropDuplicates(["words"])
                         .withColumn("node", F.monotonically_increasing_id()))
     groups = similar_groups(nodes.select("node", "raw", "bands"), texts, threshold)
     named = nodes.select("words", "node").join(groups, "node", "left").select(
