@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
+_SPACE = "\u0120"  # how byte-level vocabularies write a space
 # A space with white space on both sides belongs to a longer run, which the tokenizer splits as a whole.
 _INSIDE_RUN = re.compile(r"\s \s")
 
@@ -32,6 +33,9 @@ class TextIds:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._starts_with_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._starts_with_space[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._max_known = max_known
         self._after_space: dict[str, bytes] = {}
 
@@ -39,6 +43,21 @@ class TextIds:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.asarray(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _learn(self, parts: list[str]) -> None:
+        """Encode stretches that follow a space. Many go into one text, which
+        costs far less than a call for each: every token that starts with a
+        space begins the next stretch."""
+        joined = [p for p in parts if p and not p[0].isspace()]
+        alone = [p for p in parts if not p or p[0].isspace()]
+        for at in range(0, len(joined), 5000):
+            some = joined[at:at + 5000]
+            ids = np.frombuffer(self._library([" " + " ".join(some)])[0], dtype="<u4")
+            starts = np.append(np.flatnonzero(self._starts_with_space[ids]), len(ids)) * 4
+            data = ids.tobytes()
+            self._after_space.update(
+                (p, data[a:b]) for p, a, b in zip(some, starts.tolist(), starts[1:].tolist(), strict=False))
+        self._after_space.update(zip(alone, self._library([" " + p for p in alone]), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes | None] = [None] * len(texts)
         whole, split = [], []
@@ -52,8 +71,7 @@ class TextIds:
         known = self._after_space
         if len(known) > self._max_known:
             known.clear()
-        new = list({part for _, parts in split for part in parts[1:]} - known.keys())
-        known.update(zip(new, self._library([" " + part for part in new]), strict=True))
+        self._learn(list({part for _, parts in split for part in parts[1:]} - known.keys()))
         firsts = self._library([parts[0] for _, parts in split])
         for (i, parts), first in zip(split, firsts, strict=True):
             out[i] = first + b"".join(map(known.__getitem__, parts[1:]))

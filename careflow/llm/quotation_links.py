@@ -21,7 +21,7 @@ _QUOTE = r"^\s*((?:>\s*)+)"
 
 def _line_hash(line: Column) -> Column:
     """Lines are the same when they agree in letters and digits, whatever their case."""
-    return F.xxhash64(F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
+    return F.xxhash64(F.trim(F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))))
 
 
 def _lines(rows: DataFrame) -> DataFrame:
