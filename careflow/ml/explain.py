@@ -9,7 +9,7 @@ For every (x, b, pi) the contributions add up to f(x) - f(b), so each row's
 attributions sum exactly to f(x) minus the background's mean score.
 
 The background and the orders are small and bounded (at most
-``MAX_BACKGROUND`` rows), so they travel with the plan as literal arrays; the
+100 rows by default), so they travel with the plan as literal arrays; the
 explained rows, the hybrids and the model scoring are ordinary distributed
 DataFrame work, and the per-(x, b, pi) differences are taken in groups of
 d + 1 rows.
@@ -24,16 +24,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BACKGROUND = 100
+BACKGROUND_ROWS = 100
 
 
-def background_rows(train: DataFrame, features: Sequence[str], n: int = MAX_BACKGROUND,
+def background_rows(train: DataFrame, features: Sequence[str], n: int = BACKGROUND_ROWS,
                     seed: int = 42) -> list:
     """Up to ``n`` complete training rows chosen by a seeded hash of the row
     (a fixed sample, independent of partitioning)."""
     complete = train.dropna(subset=list(features))
     key = F.xxhash64(F.lit(seed), *[F.col(f) for f in features])
-    return complete.select(*features).orderBy(key, *features).limit(min(n, MAX_BACKGROUND)).collect()
+    return complete.select(*features).orderBy(key, *features).limit(n).collect()
 
 
 def shapley_attribution(model: PipelineModel, rows: DataFrame, features: Sequence[str], background: list,
@@ -43,26 +43,23 @@ def shapley_attribution(model: PipelineModel, rows: DataFrame, features: Sequenc
 
     ``score`` is the model output column to explain (for a classifier, pass
     the positive-class probability, e.g. ``vector_to_array("probability")[1]``).
+    Every background row adds the features in its own ``orders`` random orders,
+    half of them the reverse of the others: each pair of features then comes in
+    both orders equally often, so pairwise interactions are shared exactly.
     """
     features = list(features)
     d = len(features)
     if not background:
         raise ValueError("a background of at least one row is needed")
     rng = np.random.default_rng(seed)
-    perms = [list(rng.permutation(d)) for _ in range(orders)]
-
-    bg = F.array(*[F.struct(*[F.lit(None if r[f] is None else float(r[f])).cast("double").alias(f)
-                              for f in features]) for r in background])
-    steps = []
-    for k, perm in enumerate(perms):
-        position = {feat_index: pos for pos, feat_index in enumerate(perm)}
-        for j in range(d + 1):
-            mask = [position[i] < j for i in range(d)]
-            added = features[perm[j - 1]] if j > 0 else None
-            steps.append(F.struct(F.lit(k).alias("k"), F.lit(j).alias("j"),
-                                  F.array(*[F.lit(m) for m in mask]).alias("mask"),
-                                  F.lit(added).cast("string").alias("added")))
-    plan = F.array(*steps)
+
+    def places() -> list:
+        """For each order, as text, the place at which every feature is added."""
+        drawn = [rng.permutation(d) for _ in range((orders + 1) // 2)]
+        return [",".join(map(str, p)) for order in drawn for p in (order, d - 1 - order)]
+
+    bg = F.array(*[F.struct(F.split(F.lit(";".join(places())), ";").alias("__orders"), *[
+        F.lit(None if r[f] is None else float(r[f])).cast("double").alias(f) for f in features]) for r in background])
 
     # A deterministic row tag (id and feature values), so a recomputed task
     # after a lost executor tags every row exactly as before. Identical rows
@@ -71,11 +68,13 @@ def shapley_attribution(model: PipelineModel, rows: DataFrame, features: Sequenc
                     F.xxhash64(F.col(id_col), *[F.col(f) for f in features]).alias("__row"),
                     *[F.col(f).cast("double").alias(f) for f in features]).distinct()
     expanded = (x.select("*", F.posexplode(bg).alias("__b", "__bg"))
-                .select("*", F.explode(plan).alias("__step")))
+                .select("*", F.posexplode("__bg.__orders").alias("__k", "__order"))
+                .withColumn("__place", F.split("__order", ",").cast("array<int>"))
+                .select("*", F.explode(F.sequence(F.lit(0), F.lit(d))).alias("__j")))
+    added = F.get(F.array(*map(F.lit, features)), (F.array_position("__place", F.col("__j") - 1) - 1).cast("int"))
     hybrid = expanded.select(
-        "__id", "__row", "__b", F.col("__step.k").alias("__k"), F.col("__step.j").alias("__j"),
-        F.col("__step.added").alias("__added"),
-        *[F.when(F.col("__step.mask")[i], F.col(f)).otherwise(F.col(f"__bg.{f}")).alias(f)
+        "__id", "__row", "__b", "__k", "__j", F.when(F.col("__j") > 0, added).alias("__added"),
+        *[F.when(F.col("__place")[i] < F.col("__j"), F.col(f)).otherwise(F.col(f"__bg.{f}")).alias(f)
           for i, f in enumerate(features)])
     scored = model.transform(hybrid)
     score_col = F.col(score) if isinstance(score, str) else score

@@ -36,7 +36,6 @@ ENCOUNTER_FEATURE_COLUMNS = [
     "encounterclass_inpatient", "encounterclass_outpatient", "encounterclass_wellness"]
 AGE_FEATURE_COLUMNS = ["age_at_encounter"]
 
-MAX_OBSERVED_CATEGORIES = 1000
 
 
 def _dummy_name(column: str, value) -> str:
@@ -53,31 +52,24 @@ def one_hot(df: DataFrame, columns: Sequence[str], categories: dict | None = Non
     (lower case), one per category in value order. NULL or an unlisted value
     gives 0 in every column of its group.
 
-    Without ``categories`` the observed values are gathered in one aggregate;
-    a column with more than ``MAX_OBSERVED_CATEGORIES`` values is refused
-    rather than truncated, because it is not categorical.
+    Without ``categories`` they are the observed values, found by a
+    distributed distinct; only the values that become columns reach the driver.
     """
     columns = list(columns)
     if categories is None:
-        row = df.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
-        categories = {}
-        for c in columns:
-            values = list(row[c] or [])
-            if len(values) > MAX_OBSERVED_CATEGORIES:
-                raise ValueError(f"column {c!r} has {len(values)} distinct values; pass its categories")
-            categories[c] = values
-    out = df
+        categories = {c: [r[0] for r in df.select(c).filter(F.col(c).isNotNull()).distinct().orderBy(c).collect()]
+                      for c in columns}
+    kept = [c for c in df.columns if c not in columns]
+    used, added = set(df.columns), []
     for c in columns:
-        used: set[str] = set(out.columns)
         for value in categories.get(c, []):
             name = _dummy_name(c, value)
             base, k = name, 2
             while name in used:
                 name, k = f"{base}_{k}", k + 1
             used.add(name)
-            out = out.withColumn(name, dummy(c, value))
-        out = out.drop(c)
-    return out
+            added.append(dummy(c, value).alias(name))
+    return df.select(*kept, *added)
 
 
 def patient_features(pat: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def csv_typed_read(spark: SparkSession, path: str, table: str, schema: StructTyp
 def csv_write(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite a headered CSV table that ``csv_typed_read`` reads back
     exactly (spaces kept, timestamps with their offset)."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite")
      .option("header", True)
      .option("ignoreLeadingWhiteSpace", False)

@@ -72,3 +72,9 @@ def test_split_is_disjoint_and_stable(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     shares = {r.split: r["count"] / 20000 for r in a.groupBy("split").count().collect()}
     assert abs(shares["train"] - 0.8) < 0.02 and abs(shares["val"] - 0.1) < 0.01
+
+
+def test_one_hot_encodes_a_column_of_many_values(spark):
+    from careflow.operators.features import one_hot
+    encoded = one_hot(spark.range(1200).selectExpr("id", "concat('v', id) AS c"), ["c"])
+    assert len(encoded.columns) == 1201 and encoded.filter("id = 1100").first()["c_v1100"] == 1

@@ -93,3 +93,17 @@ def test_csv_header_must_match_declared_columns(spark, scratch):
     bad.write.option("header", True).csv(f"{scratch}/bad")
     with pytest.raises(Exception, match="(?i)header|schema"):
         csv_typed_read(spark, f"{scratch}/bad", "conditions").collect()
+
+
+def test_catch_up_lands_what_a_stopped_run_left_behind(spark, sf_small, scratch):
+    sources = {t: spark.read.parquet(f"{sf_small}/{t}.parquet") for t in (*ingest.CHILD_TABLES, "patients", "encounters")}
+    sources["encounters"] = ingest.with_start_month(sources["encounters"])
+    ingest.ingest_catch_up(sources, f"{scratch}/whole").collect()
+    dated = sources["encounters"].filter("start_month IS NOT NULL")
+    # As if the run had stopped right after it wrote the encounters.
+    ingest.append_batch(dated.select(*ingest.ENCOUNTERS_WITH_MONTH.fieldNames()), f"{scratch}/stopped", "encounters")
+    ingest.ingest_catch_up(sources, f"{scratch}/stopped").collect()
+    for table in ("encounters", "patients", *ingest.CHILD_TABLES):
+        whole, resumed = (ingest.read_landed(spark, f"{scratch}/{d}", table).count() for d in ("whole", "stopped"))
+        assert whole == resumed > 0
+    assert ingest.ingest_catch_up(sources, f"{scratch}/stopped").count() == 0
