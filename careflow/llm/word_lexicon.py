@@ -17,6 +17,7 @@ import tempfile
 import unicodedata
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -202,6 +203,12 @@ class TextEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _shared_encoder(lexicon: str, tokenizer_file: str) -> TextEncoder:
+    """One encoder per worker process, so that later tasks find what earlier ones learnt."""
+    return TextEncoder(WordMerger(tokenizer_file), Lexicon.map(SparkFiles.get(lexicon)))
+
+
 def frequent_words(docs: DataFrame, text_col: str, limit: int) -> list[str]:
     """The corpus's most frequent lower-case words, at most ``limit``."""
     word = F.explode(F.split(F.lower(F.col(text_col)), r"[^\p{L}]+")).alias("word")
@@ -224,7 +231,7 @@ def encode_texts(text: Column, lexicon: str, tokenizer_file: str) -> Column:
     ``lexicon`` is a name from ``ship_lexicon``."""
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(WordMerger(tokenizer_file), Lexicon.map(SparkFiles.get(lexicon)))
+        encoder = _shared_encoder(lexicon, tokenizer_file)
         for texts in batches:
             values = texts.tolist()
             yield pd.Series([ids for at in range(0, len(values), 500) for ids in encoder.encode(values[at:at + 500])],
