@@ -16,11 +16,12 @@ import os
 import tempfile
 import unicodedata
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,15 +37,12 @@ class WordMerger:
 
     def __init__(self, tokenizer_file: str):
         import regex
+        from tokenizers import Tokenizer
+        self._merges = Tokenizer.from_file(tokenizer_file).model
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
-        model = spec["model"]
-        pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.rank = {pair: i for i, pair in enumerate(pairs)}
-        self.ids = model["vocab"]
-        self.word_end = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in (self.ids | self.special).items()}
+        self.tokens = {i: t for t, i in (spec["model"]["vocab"] | self.special).items()}
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on.
@@ -58,16 +56,8 @@ class WordMerger:
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def merge(self, word: str) -> list[int]:
-        """Ids of one word: join the adjacent pair of lowest rank until none is left."""
-        parts = [self.letter[b] for b in word.encode("utf-8")]
-        parts[-1] += self.word_end
-        while len(parts) > 1:
-            rank, at = min((self.rank.get(pair, len(self.rank)), i)
-                           for i, pair in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == len(self.rank):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ids[p] for p in parts]
+        """Ids of one word, by the vocabulary's merges."""
+        return [t.id for t in self._merges.tokenize("".join([self.letter[b] for b in word.encode("utf-8")]))]
 
 
 _EDGE = np.dtype([("key", "<i8"), ("target", "<i4"), ("before", "<i4")])
@@ -179,13 +169,21 @@ class TextEncoder:
         self._known: dict[str, bytes] = {}  # ids of stretches between spaces, which no token crosses
 
     def _learn(self, stretches: list[str]) -> None:
-        split = [self._merger.words(self._merger.normalise(s)) for s in stretches]
-        words = list({w for ws in split for w in ws})
-        lex, ids = self._lexicon, {}
-        for word, n in zip(words, self._lexicon.numbers([w.encode("utf-8") for w in words]), strict=True):
-            ids[word] = lex.ids[lex.starts[n]:lex.starts[n + 1]].tobytes() if n >= 0 \
-                else np.array(self._merger.merge(word), dtype="<u4").tobytes()
-        self._known.update((s, b"".join([ids[w] for w in ws])) for s, ws in zip(stretches, split, strict=True))
+        if not stretches:
+            return
+        words = self._merger.words
+        normal = self._merger.normalise(" ".join(stretches)).split(" ")  # no character composes with a space
+        split = [[s] if s.isascii() and s.isalpha() else words(s) for s in normal]
+        distinct = list({w for ws in split for w in ws})
+        numbers = self._lexicon.numbers([w.encode("utf-8") for w in distinct])
+        known, unseen = numbers >= 0, np.flatnonzero(numbers < 0)
+        starts, ends = self._lexicon.starts[numbers[known]] * 4, self._lexicon.starts[numbers[known] + 1] * 4
+        data = memoryview(self._lexicon.ids).cast("B")
+        ids = {distinct[i]: data[a:b].tobytes() for i, a, b in zip(
+            np.flatnonzero(known).tolist(), starts.tolist(), ends.tolist(), strict=True)}
+        ids.update((distinct[i], array("I", self._merger.merge(distinct[i])).tobytes()) for i in unseen.tolist())
+        self._known.update((s, ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws]))
+                           for s, ws in zip(stretches, split, strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         merger, known = self._merger, self._known
@@ -202,6 +200,9 @@ class TextEncoder:
             out.append(np.frombuffer(ids, dtype="<i4"))
         return out
 
+    def decode(self, ids: np.ndarray) -> str:
+        return " ".join(map(self._merger.tokens.__getitem__, ids.tolist()))
+
 
 @lru_cache(maxsize=1)
 def _shared_encoder(lexicon: str, tokenizer_file: str) -> TextEncoder:
@@ -227,29 +228,27 @@ def ship_lexicon(spark: SparkSession, words: list[str], tokenizer_file: str) ->
 
 
 def encode_texts(text: Column, lexicon: str, tokenizer_file: str) -> Column:
-    """Token ids (array<int>) of whole texts; NULL counts as empty, which has none.
-    ``lexicon`` is a name from ``ship_lexicon``."""
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Token ids of whole texts and what they decode to, as a struct of ``ids``
+    (array<int>) and ``decoded``. NULL counts as empty, which has no ids.
+
+    Decoding includes special tokens; this kind of tokenizer has no decoder
+    and joins its tokens by spaces. ``lexicon`` is a name from ``ship_lexicon``.
+    """
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _shared_encoder(lexicon, tokenizer_file)
         for texts in batches:
-            values = texts.tolist()
-            yield pd.Series([ids for at in range(0, len(values), 500) for ids in encoder.encode(values[at:at + 500])],
-                            dtype=object)
+            parts = [_encoded(encoder, texts[at:at + 500].to_pylist()) for at in range(0, max(len(texts), 1), 500)]
+            yield pa.concat_arrays(parts)
 
     return encode(F.coalesce(text, F.lit("")))
 
 
-def decode_ids(ids: Column, tokenizer_file: str) -> Column:
-    """The text that the tokenizer gives back for ids, special tokens included:
-    this kind of tokenizer has no decoder and joins its tokens by spaces."""
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = WordMerger(tokenizer_file).tokens
-        for values in batches:
-            yield pd.Series([" ".join(map(tokens.__getitem__, v.tolist())) for v in values], dtype=object)
-
-    return decode(ids)
+def _encoded(encoder: TextEncoder, texts: list[str]) -> pa.Array:
+    ids = encoder.encode(texts)
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+    return pa.StructArray.from_arrays([lists, pa.array(map(encoder.decode, ids), pa.string())], ["ids", "decoded"])
 
 
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,8 +256,8 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     lexicon = ship_lexicon(spark, frequent_words(docs, "text", FREQUENT_WORDS), tokenizer)
-    encoded = docs.select("doc_id", encode_texts(F.col("text"), lexicon, tokenizer).alias("ids"))
-    decoded = encoded.withColumn("decoded", decode_ids(F.col("ids"), tokenizer))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    encoded = docs.select("doc_id", encode_texts(F.col("text"), lexicon, tokenizer).alias("text")).select(
+        "doc_id", "text.ids", "text.decoded")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

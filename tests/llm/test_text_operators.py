@@ -96,11 +96,11 @@ def test_encoding_and_decoding_equal_the_library(spark, docs):
     file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     library = Tokenizer.from_file(file)
     name = word_lexicon.ship_lexicon(spark, word_lexicon.frequent_words(docs, "text", 20), file)
-    rows = docs.select("text", word_lexicon.encode_texts(F.col("text"), name, file).alias("ids")).withColumn(
-        "back", word_lexicon.decode_ids(F.col("ids"), file)).collect()
-    for r in rows:
+    more = docs.select("text").unionByName(spark.createDataFrame(
+        [("J\u030c \u0130x  \u03a3\u039f\u03a3 don't<|endoftext|>a1b",), ("\u00e9 e\u0301 \u1fef \u2000x",)], "text string"))
+    for r in more.select("text", word_lexicon.encode_texts(F.col("text"), name, file).alias("found")).collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
-        assert r.ids == ids and r.back == library.decode(ids, skip_special_tokens=False)
+        assert r.found.ids == ids and r.found.decoded == library.decode(ids, skip_special_tokens=False)
 
 
 def test_exact_copies_keep_the_longest_then_the_smallest_id(docs, empty):
