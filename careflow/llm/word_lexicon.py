@@ -214,7 +214,9 @@ def frequent_words(docs: DataFrame, text_col: str, limit: int) -> list[str]:
     """The corpus's most frequent lower-case words, at most ``limit``."""
     word = F.explode(F.split(F.lower(F.col(text_col)), r"[^\p{L}]+")).alias("word")
     counts = docs.select(word).filter("word != ''").groupBy("word").count()
-    return [r["word"] for r in counts.orderBy(F.col("count").desc(), "word").limit(limit).collect()]
+    # The aggregate lets one task merge the partitions' words, so only the final ones reach the driver.
+    top = counts.orderBy(F.col("count").desc(), "word").limit(limit)
+    return top.agg(F.collect_list("word").alias("words")).first()["words"]
 
 
 def ship_lexicon(spark: SparkSession, words: list[str], tokenizer_file: str) -> str:
