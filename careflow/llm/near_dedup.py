@@ -7,8 +7,8 @@ registers agree with the probability Jaccard similarity of the documents. For
 texts that repeat no shingle that is the ordinary Jaccard similarity. Streams
 end as soon as they can no longer win a register.
 
-Registers are grouped into bands. Documents that share a band are candidates,
-and candidates are verified by the exact Jaccard similarity of their whole
+Registers are grouped into bands. Documents that share a band are candidates.
+Those whose sketches agree far too little are dropped, and the others are verified by the exact Jaccard similarity of their whole
 texts. A band shared by very many documents never produces all pairs: its most
 connected document is compared with the others first, and only documents that
 are still in different groups after that are compared further.
@@ -36,6 +36,7 @@ from careflow.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # two texts of similarity 0.8 share no band once in 14,000 cases
+MARGIN = 0.25  # over five standard deviations of the similarity that two sketches estimate
 PROBES = 64  # members of a band that are compared with all others in one round
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -80,7 +81,8 @@ def similarity(x: np.ndarray, y: np.ndarray) -> float:
 
 
 def _text_sketches(docs: DataFrame) -> DataFrame:
-    """(id, raw, words, bands): names of the text and of its word sequence, and band hashes."""
+    """(id, raw, words, bands, marks): names of the text and of its word sequence,
+    band hashes, and one byte of every register."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
         for batch in batches:
@@ -93,21 +95,38 @@ def _text_sketches(docs: DataFrame) -> DataFrame:
                     band = mix(band * _STEP + found[:, :, i])
                 names = [hashlib.blake2b(w.tobytes(), digest_size=16).digest() for w in words]
                 bands = [b.view(np.int64) if len(w) else [] for b, w in zip(band, words, strict=True)]
+                marks = [m.tobytes() for m in mix(found.reshape(len(words), -1)).astype(np.uint8)]
                 yield pa.record_batch([part.column(0), part.column(1), pa.array(names, pa.binary()),
-                                       pa.array(bands, pa.list_(pa.int64()))], names=["id", "raw", "words", "bands"])
+                                       pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
+                                      names=["id", "raw", "words", "bands", "marks"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", F.unhex(F.md5("text")).alias("raw"), "text").mapInArrow(
-        sketch, f"id {kind}, raw binary, words binary, bands array<long>")
+        sketch, f"id {kind}, raw binary, words binary, bands array<long>, marks binary")
 
 
 def _text_similarities(a: pd.Series, b: pd.Series) -> pd.Series:
-    shingles = lru_cache(64)(lambda text: weighted_shingles(word_hashes(text.lower()))[0])
+    shingles = lru_cache(2048)(lambda text: weighted_shingles(word_hashes(text.lower()))[0])
     return pd.Series([similarity(shingles(x), shingles(y)) for x, y in zip(a, b, strict=True)], dtype="float64")
 
 
+def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
+    x, y = (np.frombuffer(b"".join(m), np.uint8).reshape(-1, BANDS * ROWS) for m in (a, b))
+    return pd.Series((x == y).mean(axis=1), dtype="float64")
+
+
+def _promising(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose sketches do not rule out the similarity, so that only their texts travel."""
+    marks = small_side(stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
+        nodes, "node").select("node", "marks")))
+    joined = pairs.join(marks.toDF("a", "a_marks"), "a").join(marks.toDF("b", "b_marks"), "b")
+    agreement = F.pandas_udf(_agreement, "double")
+    return joined.filter(agreement("a_marks", "b_marks") >= threshold - MARGIN).select("a", "b")
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of nodes whose whole texts are similar enough."""
+    pairs = stored(_promising(pairs, nodes, threshold))
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
                          .select("node", "raw"))
     texts = docs.select(F.unhex(F.md5("text")).alias("raw"), "text").join(
@@ -119,7 +138,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: fl
 
 def similar_groups(nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """(node, root) for nodes with a similar text; ``nodes`` holds distinct
-    texts (node, raw, bands), ``docs`` the texts themselves.
+    texts (node, raw, bands, marks), ``docs`` the texts themselves.
 
     First, the member of each band that shares the most bands with others is
     compared with all its members; that joins most true groups. Then each
@@ -177,9 +196,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = materialize(_text_sketches(texts).withColumn("row", F.monotonically_increasing_id()))
-    nodes = stored(rows.select("raw", "words", "bands").dropDuplicates(["words"])
+    nodes = stored(rows.select("raw", "words", "bands", "marks").dropDuplicates(["words"])
                         .withColumn("node", F.monotonically_increasing_id()))
-    groups = similar_groups(nodes.select("node", "raw", "bands"), texts, threshold)
+    groups = similar_groups(nodes.select("node", "raw", "bands", "marks"), texts, threshold)
     named = nodes.select("words", "node").join(groups, "node", "left").select(
         "words", F.coalesce("root", "node").alias("root"))
     placed = materialize(rows.select("id", "raw", "row", "words").join(named, "words").drop("words"))
