@@ -8,10 +8,12 @@ texts that repeat no shingle that is the ordinary Jaccard similarity. Streams
 end as soon as they can no longer win a register.
 
 Registers are grouped into bands. Documents that share a band are candidates.
-Those whose sketches agree far too little are dropped, and the others are verified by the exact Jaccard similarity of their whole
-texts. A band shared by very many documents never produces all pairs: its most
-connected document is compared with the others first, and only documents that
-are still in different groups after that are compared further.
+Those whose sketches agree far too little are dropped, and the others are
+verified by the exact Jaccard similarity of their whole texts. A band shared by
+very many documents never produces all pairs: its most connected document is
+compared with the others first. Only documents that are still in different
+groups after that are compared further, in blocks of a fixed size that return
+no more links than they have documents.
 """
 
 from __future__ import annotations
@@ -37,7 +39,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # two texts of similarity 0.8 share no band once in 14,000 cases
 MARGIN = 0.25  # over five standard deviations of the similarity that two sketches estimate
-PROBES = 64  # members of a band that are compared with all others in one round
+FEW = 32  # bands of more members are compared in blocks instead of by pairs
+BLOCK = 256  # documents on each side of a block
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -124,18 +127,71 @@ def _promising(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFram
     return joined.filter(agreement("a_marks", "b_marks") >= threshold - MARGIN).select("a", "b")
 
 
+def _texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, text) of the wanted nodes."""
+    named = small_side(stored(wanted.join(nodes, "node").select("node", "raw")))
+    return docs.select(F.unhex(F.md5("text")).alias("raw"), "text").join(named, "raw").dropDuplicates(
+        ["node"]).select("node", "text")
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of nodes whose whole texts are similar enough."""
     pairs = stored(_promising(pairs, nodes, threshold))
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-                         .select("node", "raw"))
-    texts = docs.select(F.unhex(F.md5("text")).alias("raw"), "text").join(
-        small_side(wanted), "raw").dropDuplicates(["node"]).select("node", "text")
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs)
     joined = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
     measure = F.pandas_udf(_text_similarities, "double")
     return joined.filter(measure("a_text", "b_text") >= threshold).select("a", "b")
 
 
+def _block_links(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links between the waiting documents of a block and its other ones, as
+    many as it takes to connect the groups that they belong to."""
+    block = block.drop_duplicates(["waits", "node"])
+    waits = block["waits"].to_numpy()
+    nodes, roots = block["node"].to_numpy(), block["root"].tolist()
+    shingles = [weighted_shingles(word_hashes(text.lower()))[0] for text in block["text"]]
+    sizes = np.array([len(s) for s in shingles])
+    distinct, codes = np.unique(np.concatenate(shingles), return_inverse=True)
+    ends = np.cumsum(sizes)
+    others = np.flatnonzero(~waits)
+    owner = np.repeat(np.arange(len(others)), sizes[others])
+    theirs = np.concatenate([codes[ends[i] - sizes[i]:ends[i]] for i in others]) if len(others) else codes[:0]
+    joined: dict[int, int] = {}
+
+    def top(root: int) -> int:
+        while root in joined:
+            root = joined[root]
+        return root
+
+    links = []
+    for i in np.flatnonzero(waits):
+        own = np.zeros(len(distinct), dtype=bool)
+        own[codes[ends[i] - sizes[i]:ends[i]]] = True
+        shared = np.bincount(owner[own[theirs]], minlength=len(others))
+        alike = shared >= threshold * (sizes[i] + sizes[others] - shared)
+        for j in others[alike]:
+            x, y = top(roots[i]), top(roots[j])
+            if x != y:
+                joined[x] = y
+                links.append((nodes[i], nodes[j]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _linked_by_blocks(rows: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between each waiting member of a band and all its members in other groups."""
+    part = lambda sides: F.pmod(F.xxhash64("node"), F.col(sides))
+    each = lambda sides: F.explode(F.sequence(F.lit(0).cast("long"), F.col(sides) - 1))
+    rows = rows.withColumn("rows", F.ceil(F.col("n_waiting") / BLOCK)).withColumn(
+        "columns", F.ceil(F.col("members") / BLOCK))
+    kept = ["band", "node", "root"]
+    blocks = rows.filter("waits").select(
+        *kept, F.lit(True).alias("waits"), part("rows").alias("x"), each("columns").alias("y")).unionByName(
+        rows.select(*kept, F.lit(False).alias("waits"), each("rows").alias("x"), part("columns").alias("y")))
+
+    return blocks.join(_texts(rows.select("node").distinct(), nodes, docs), "node").groupBy(
+        "band", "x", "y").applyInPandas(lambda block: _block_links(block, threshold), "a long, b long")
+
+
 def similar_groups(nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """(node, root) for nodes with a similar text; ``nodes`` holds distinct
     texts (node, raw, bands, marks), ``docs`` the texts themselves.
@@ -143,44 +199,35 @@ def similar_groups(nodes: DataFrame, docs: DataFrame, threshold: float) -> DataF
     First, the member of each band that shares the most bands with others is
     compared with all its members; that joins most true groups. Then each
     member outside the band's largest group is compared with all members of
-    other groups, about ``PROBES`` of them in a round, so a round makes a
-    bounded number of pairs per member. Rounds end when every member outside
-    the largest group has had its turn: no link between candidates is missed.
+    other groups, pair by pair in small bands and in blocks in large ones. Two
+    members of the largest group are linked already, so no link between
+    candidates is missed.
     """
     rows = nodes.select("node", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").count().filter("count > 1")
     rows = stored(rows.join(shared, "band"))
     popular = rows.groupBy("node").agg(F.sum("count").alias("popularity"))
     best = rows.join(popular, "node").groupBy("band").agg(F.max(F.struct("popularity", "node"))["node"].alias("probe"))
-    pairs = rows.join(best, "band").filter("node != probe").select(
-        F.least("node", "probe").alias("a"), F.greatest("node", "probe").alias("b"))
-    rows = rows.select("band", "node", F.lit(False).alias("done"))
-    compared = stored(pairs.distinct())
+    compared = stored(rows.join(best, "band").filter("node != probe").select(
+        F.least("node", "probe").alias("a"), F.greatest("node", "probe").alias("b")).distinct())
     links = stored(_verified(compared, nodes, docs, threshold))
-    groups, turn = connected_components(links), 0
-    while True:
-        turn += 1
-        rows = rows.select("band", "node", "done").join(groups, "node", "left").withColumn(
-            "root", F.coalesce("root", "node"))
-        largest = rows.groupBy("band", "root").count().groupBy("band").agg(
-            F.max(F.struct("count", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("n_groups"))
-        rows = rows.join(largest.filter("n_groups > 1"), "band").withColumn(
-            "waiting", ~F.col("done") & (F.col("root") != F.col("main")))
-        waiting = rows.filter("waiting").groupBy("band").agg(F.ceil(F.count(F.lit(1)) / PROBES).alias("turns"))
-        rows = stored(rows.join(waiting, "band").select(
-            "band", "node", "root", "done", (F.col("waiting") & (F.pmod(F.xxhash64(
-                "band", "node", F.lit(turn)), F.col("turns")) == 0)).alias("probes")))
-        if rows.isEmpty():
-            return groups
-        probes = rows.filter("probes").select("band", F.col("node").alias("probe"), F.col("root").alias("probe_root"))
-        pairs = rows.join(probes, "band").filter("root != probe_root").select(
-            F.least("node", "probe").alias("a"), F.greatest("node", "probe").alias("b")).distinct()
-        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"))
-        found = _verified(pairs, nodes, docs, threshold)
-        compared = stored(compared.unionByName(pairs))
-        links = stored(links.unionByName(found))
-        groups = connected_components(links)
-        rows = rows.withColumn("done", F.col("done") | F.col("probes"))
+    groups = connected_components(links)
+
+    rows = rows.filter("count > 2").select("band", "node").join(groups, "node", "left").withColumn(
+        "root", F.coalesce("root", "node"))
+    largest = rows.groupBy("band", "root").count().groupBy("band").agg(
+        F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("members"))
+    rows = stored(rows.join(largest.filter("main.count < members"), "band").select(
+        "band", "node", "root", "members", (F.col("members") - F.col("main.count")).alias("n_waiting"),
+        (F.col("root") != F.col("main.root")).alias("waits")))
+    small = rows.filter(F.col("members") <= FEW)
+    waiting = small.filter("waits").select("band", F.col("node").alias("other"), F.col("root").alias("other_root"))
+    pairs = small.join(waiting, "band").filter("root != other_root").select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"))
+    found = _verified(pairs, nodes, docs, threshold).unionByName(
+        _linked_by_blocks(rows.filter(F.col("members") > FEW), nodes, docs, threshold))
+    return connected_components(links.unionByName(found))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

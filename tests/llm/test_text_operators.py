@@ -139,6 +139,26 @@ def test_near_copies_find_every_similar_pair(spark, docs, empty):
     assert near_dedup.drop_near_copies(empty).count() == 0
 
 
+def test_near_copies_link_every_variant_of_a_frequent_text(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "FEW", 4)
+    monkeypatch.setattr(near_dedup, "BLOCK", 16)
+    rng = np.random.default_rng(8)
+    words = [f"w{i}" for i in range(150)]
+    texts = [[f"n{n}.{i}" if i in changed else w for i, w in enumerate(words)]
+             for n in range(90) for changed in [set(rng.choice(150, rng.integers(2, 7), replace=False))]]
+    shingles = [{tuple(t[i:i + 5]) for i in range(146)} for t in texts]
+    similar = [(a, b) for a, b in itertools.combinations(range(90), 2)
+               if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
+    root = list(range(90))
+    for _ in root:
+        for a, b in similar:
+            root[a] = root[b] = min(root[a], root[b])
+    rows = near_dedup.near_copies(spark.createDataFrame(
+        [(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert 5 < len(set(root)) < 85
+    assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(root))
+
+
 def test_line_rules_drop_page_furniture_but_not_copies(spark, docs, empty):
     own = [" ".join(f"t{n}x{i}" for i in range(60)) for n in range(4)]
     shared = " ".join(f"same{i}" for i in range(300))
