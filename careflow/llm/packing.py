@@ -21,6 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from careflow.session import materialize
 from careflow.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+_TEXT_BYTES = 1 << 19  # text that a worker encodes at a time, or one longer document
 
 
 class PackingPlan:
@@ -128,25 +131,28 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_text_ids(tokenizer_file)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
+            read = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False), dtype=np.int64)
+            ends = np.flatnonzero(np.diff(read // _TEXT_BYTES, append=-1)) + 1
+            for first, last in zip([0, *ends], ends, strict=False):
                 rows = []
-                for key, ids in zip(part[id_col], encoder.encode(part["__text"].tolist()), strict=True):
+                texts = batch.column(1).slice(first, last - first).to_pylist()
+                for row, ids in enumerate(encoder.encode(texts), first):
                     ids += end
                     total = len(ids) // 4
                     cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
-                    rows += [(key, n, a, b - a, ids[4 * a:4 * b])
+                    rows += [(row, n, a, b - a, ids[4 * a:4 * b])
                              for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
-                out = pd.DataFrame(rows, columns=[id_col, "piece", "start", "length", "ids"])
-                out[id_col] = out[id_col].astype(part[id_col].dtype)
-                yield out
+                row, piece, start, length, ids = zip(*rows, strict=True)
+                yield pa.record_batch([batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()),
+                                       pa.array(start, pa.int64()), pa.array(length, pa.int64()),
+                                       pa.array(ids, pa.binary())], names=[id_col, "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("__text"))
-    return texts.mapInPandas(cut, f"`{id_col}` {kind}, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(cut, f"`{id_col}` {kind}, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int, order: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
