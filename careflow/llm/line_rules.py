@@ -5,10 +5,10 @@ repetition. Then lines are compared across documents. A line that many
 different documents of one host carry is page furniture, not content: such
 lines are removed, and a document with too little left is rejected.
 
-Copies of one document must not turn its lines into furniture. Documents are
-therefore counted through the smallest line hash of each: copies and near
-copies nearly all share it, unrelated documents do not. Only lines whose
-documents are mostly different in this sense count as frequent.
+Equal texts of a host count as one document. Many near copies of a document
+still make all its lines frequent, and would all be rejected. One text is
+therefore kept for each line that is the rarest frequent one of rejected texts:
+near copies have that line in common, and other documents rarely do.
 
 Everything is DataFrame functions. Arrays are only ever passed as arguments of
 higher-order functions, never referenced from inside a lambda, so each is
@@ -101,15 +101,29 @@ def _normalised_line(line: Column) -> Column:
     return F.struct(F.xxhash64(F.lower(F.trim(line))).alias("hash"), F.char_length(line).alias("chars"))
 
 
-def frequent_lines(measures: DataFrame, max_documents: int) -> DataFrame:
-    """(host, hash) of lines in more than ``max_documents`` different documents
-    of a host, where at least half of the documents that carry them differ."""
-    smallest = F.array_min(F.transform("lines", lambda line: line["hash"]))
-    lines = measures.select("host", smallest.alias("document"), F.explode("lines.hash").alias("hash"))
-    carried = lines.groupBy("host", "hash", "document").count()
-    per_line = carried.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("different"), F.sum("count").alias("all"))
-    return per_line.filter((F.col("different") > max_documents) & (2 * F.col("different") >= F.col("all"))).select(
-        "host", "hash")
+def frequent_lines(texts: DataFrame, max_documents: int) -> DataFrame:
+    """(host, hash, documents) of lines in more than ``max_documents`` of the
+    distinct ``texts`` of a host."""
+    lines = texts.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    return lines.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents")).filter(
+        F.col("documents") > max_documents)
+
+
+def _shared_texts(measures: DataFrame, max_documents: int) -> DataFrame:
+    """(host, text_key, left_share, enough) of each text that passed the base
+    rules and has frequent lines."""
+    texts = materialize(measures.select("host", "text_key", "base_failed", "lines").dropDuplicates(["host", "text_key"]))
+    total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["chars"])
+    lines = texts.filter(~F.col("base_failed")).select("host", "text_key", total.alias("total"), F.inline("lines"))
+    found = materialize(lines.join(frequent_lines(texts, max_documents), ["host", "hash"]).groupBy(
+        "host", "text_key", "total").agg(
+        F.sum("chars").alias("removed"), F.min(F.struct("documents", "hash")).alias("rarest")).select(
+        "host", "text_key", (100 * (1 - F.col("removed") / F.col("total"))).alias("left_share"), "rarest"))
+    spared = found.filter(F.col("left_share") < MIN_LEFT_SHARE).groupBy("host", "rarest").agg(
+        F.min("text_key").alias("text_key")).select("host", "text_key", F.lit(True).alias("spared"))
+    return found.join(spared, ["host", "text_key"], "left").select(
+        "host", "text_key", "left_share",
+        (F.col("spared").isNotNull() | (F.col("left_share") >= MIN_LEFT_SHARE)).alias("enough"))
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -123,17 +137,12 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     NULL text counts as empty and fails the base rules; rows with a NULL host
     form one host. Repeated rows each get a row.
     """
-    measures = materialize(base_measures(docs, id_col, text_col, host_col)
-                           .withColumn("row", F.monotonically_increasing_id()))
-    lines = measures.filter(~F.col("base_failed")).select("row", "host", F.inline("lines"))
-    removed = lines.join(frequent_lines(measures, max_documents), ["host", "hash"]).groupBy("row").agg(
-        F.sum("chars").alias("removed"))
-    total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["chars"])
-    judged = measures.join(removed, "row", "left").withColumn(
-        "left_share", F.coalesce(100 * (1 - F.col("removed") / total), F.lit(100.0)))
-    return judged.select(
+    measures = materialize(base_measures(docs, id_col, text_col, host_col))
+    shared = small_side(materialize(_shared_texts(measures, max_documents)))
+    return measures.join(shared, ["host", "text_key"], "left").select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("left_share") >= MIN_LEFT_SHARE)).alias("kept"), "left_share", "host", "text_key")
+        (~F.col("base_failed") & F.coalesce("enough", F.lit(True))).alias("kept"),
+        F.coalesce("left_share", F.lit(100.0)).alias("left_share"), "host", "text_key")
 
 
 def drop_rejected(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:

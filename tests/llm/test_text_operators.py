@@ -165,8 +165,8 @@ def test_line_rules_drop_page_furniture_but_not_copies(spark, docs, empty):
     rows = [(n, f"tiny{n}\n{shared}", "h") for n in range(4)] + [(10 + n, f"{own[0]}\n{own[1]}", "h") for n in range(9)]
     judged = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"),
                                         max_documents=2).collect()
-    # Unrelated documents with one smallest line hash in common count once, so the shared line itself may hide some.
     assert all(r.kept for r in judged if r.doc_id >= 10)
+    assert sum(r.kept for r in judged if r.doc_id < 10) == 1 and all(r.left_share < 20 for r in judged if r.doc_id < 10)
     measured = {r.doc_id: r for r in line_rules.judge_documents(docs).collect()}
     assert measured[5].n_words == 0 and not measured[5].kept
     assert measured[3].n_words == 4 and measured[9].base_failed
@@ -174,6 +174,19 @@ def test_line_rules_drop_page_furniture_but_not_copies(spark, docs, empty):
     assert line_rules.judge_documents(empty).count() == 0
 
 
+def test_line_rules_reject_depleted_documents_and_spare_one_near_copy(spark):
+    long = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    # Made-up pages: 30 are furniture and one short line; 20 near copies each of two stories carry the furniture too.
+    furniture = "\n".join(long(f"menu{k}x") for k in range(5))
+    rows = [(n, f"{furniture}\nown {n}", "h") for n in range(30)]
+    rows += [(100 * s + n, "\n".join([furniture, *(long(f"story{s}x{k}x") for k in range(4)), f"seen {n}"]), "h")
+             for s in (1, 2) for n in range(20)]
+    judged = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                                        max_documents=10).collect()
+    kept = sorted(r.doc_id // 100 for r in judged if r.kept)
+    assert kept == [0, 1, 2]
+
+
 def test_repeated_word_windows_are_counted_once_per_word(spark):
     texts = ["a b c a b c", "a a a a", "a b c d", "x a b c y a b c a b c z"]
     rows = line_rules.judge_documents(spark.createDataFrame(
