@@ -1,11 +1,11 @@
-"""Near duplicates by ProbMinHash (Ertl, 2020) over weighted word shingles.
+"""Near duplicates by ProbMinHash (Ertl, 2020) over word shingles.
 
-A document is its five-word shingles, with a higher weight for repeated ones.
-Every shingle sends a random stream of arrivals whose rate is its weight, and
-each register of the sketch keeps the shingle that arrives first. Two
-registers agree with the probability Jaccard similarity of the documents. For
-texts that repeat no shingle that is the ordinary Jaccard similarity. Streams
-end as soon as they can no longer win a register.
+A document is the set of its five-word shingles. All weigh the same, however
+often they occur, so that sketches estimate the very similarity by which pairs
+are verified. Every shingle sends a random stream of arrivals, and each register
+of the sketch keeps the shingle that arrives first. Two registers agree with the
+Jaccard similarity of the documents. Streams end as soon as they can no longer
+win a register.
 
 Registers are grouped into bands. Documents that share a band are candidates.
 Those whose sketches agree far too little are dropped, and the others are
@@ -45,19 +45,16 @@ BLOCK = 256  # documents on each side of a block
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def weighted_shingles(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles and their weights, 1 + ln(occurrences). A text of fewer
-    words than a shingle has one shingle, its words; a text without words has none."""
-    shingles = windows(words, min(SHINGLE_WORDS, len(words))) if len(words) else words
-    distinct, times = np.unique(shingles, return_counts=True)
-    return distinct, 1 + np.log(times)
+def distinct_shingles(words: np.ndarray) -> np.ndarray:
+    """A text of fewer words than a shingle has one shingle, its words; a text
+    without words has none."""
+    return np.unique(windows(words, min(SHINGLE_WORDS, len(words))) if len(words) else words)
 
 
-def sketches(documents: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.ndarray:
+def sketches(documents: list[np.ndarray], registers: int) -> np.ndarray:
     """The winning shingle of each register, one row per document."""
-    sizes = [len(s) for s, _ in documents]
-    shingle = np.concatenate([s for s, _ in documents]) if documents else np.zeros(0, np.uint64)
-    rate = np.concatenate([w for _, w in documents]) if documents else np.zeros(0)
+    sizes = [len(s) for s in documents]
+    shingle = np.concatenate(documents) if documents else np.zeros(0, np.uint64)
     owner = np.repeat(np.arange(len(documents)), sizes)
     first = np.full(len(documents) * registers, np.inf)
     winner = np.zeros(len(documents) * registers, np.uint64)
@@ -66,7 +63,7 @@ def sketches(documents: list[tuple[np.ndarray, np.ndarray]], registers: int) ->
         step += 1
         random = mix(shingle[active] + np.uint64(step * int(_STEP) % 2**64))
         uniform = ((random >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
-        time[active] -= np.log(uniform) / rate[active]
+        time[active] -= np.log(uniform)
         register = owner[active] * registers + (mix(random) % np.uint64(registers)).astype(np.int64)
         arrived = time[active]
         np.minimum.at(first, register, arrived)
@@ -92,7 +89,7 @@ def _text_sketches(docs: DataFrame) -> DataFrame:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
                 words = [word_hashes(t.lower()) for t in part.column(2).to_pylist()]
-                found = sketches([weighted_shingles(w) for w in words], BANDS * ROWS).reshape(-1, BANDS, ROWS)
+                found = sketches([distinct_shingles(w) for w in words], BANDS * ROWS).reshape(-1, BANDS, ROWS)
                 band = salt + np.zeros((len(words), 1), np.uint64)
                 for i in range(ROWS):
                     band = mix(band * _STEP + found[:, :, i])
@@ -109,7 +106,7 @@ def _text_sketches(docs: DataFrame) -> DataFrame:
 
 
 def _text_similarities(a: pd.Series, b: pd.Series) -> pd.Series:
-    shingles = lru_cache(2048)(lambda text: weighted_shingles(word_hashes(text.lower()))[0])
+    shingles = lru_cache(2048)(lambda text: distinct_shingles(word_hashes(text.lower())))
     return pd.Series([similarity(shingles(x), shingles(y)) for x, y in zip(a, b, strict=True)], dtype="float64")
 
 
@@ -149,7 +146,7 @@ def _block_links(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
     block = block.drop_duplicates(["waits", "node"])
     waits = block["waits"].to_numpy()
     nodes, roots = block["node"].to_numpy(), block["root"].tolist()
-    shingles = [weighted_shingles(word_hashes(text.lower()))[0] for text in block["text"]]
+    shingles = [distinct_shingles(word_hashes(text.lower())) for text in block["text"]]
     sizes = np.array([len(s) for s in shingles])
     distinct, codes = np.unique(np.concatenate(shingles), return_inverse=True)
     ends = np.cumsum(sizes)

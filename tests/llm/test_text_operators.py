@@ -139,6 +139,15 @@ def test_near_copies_find_every_similar_pair(spark, docs, empty):
     assert near_dedup.drop_near_copies(empty).count() == 0
 
 
+def test_near_copies_are_found_when_their_differences_repeat(spark):
+    # Made-up pages with 416 shingles in common; each has 44 of its own, from a line repeated 20 times.
+    line = lambda n, side: [f"{side}{n}x{i}" for i in range(40)] * 20
+    texts = [(2 * n + k, " ".join([f"b{n}x{i}" for i in range(420)] + line(n, side)))
+             for n in range(12) for k, side in enumerate("lr")]
+    rows = near_dedup.near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(24)}
+
+
 def test_near_copies_link_every_variant_of_a_frequent_text(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "FEW", 4)
     monkeypatch.setattr(near_dedup, "BLOCK", 16)
