@@ -76,17 +76,17 @@ def text_key(text: Column) -> Column:
 
 
 def base_measures(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """Counts per row, the base verdict, and its distinct normalised lines as
-    (hash, characters). Words are runs without ASCII white space."""
+    """Each row's text and counts, the base verdict, and its distinct normalised
+    lines as (hash, characters). Words are runs without ASCII white space."""
     read = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     split = read.select(
-        "id", "host", text_key(F.col("text")).alias("text_key"),
+        "id", "host", "text", text_key(F.col("text")).alias("text_key"),
         (F.size(F.split("text", _SYMBOL)) - 1).cast("long").alias("n_symbols"),
         F.array_remove(F.split("text", _SPACE), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(_NOT_SPACE)).alias("lines"))
     counted = split.select(
-        "id", "host", "text_key", F.size("words").cast("long").alias("n_words"),
+        "id", "host", "text", "text_key", F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _windows(F.col("words"), F.greatest(F.size("words"), F.lit(1))).alias("windows"),
@@ -98,7 +98,17 @@ def base_measures(docs: DataFrame, id_col: str, text_col: str, host_col: str) ->
 
 def _normalised_line(line: Column) -> Column:
     """Lines are the same when they agree in lower case and without outer spaces."""
-    return F.struct(F.xxhash64(F.lower(F.trim(line))).alias("hash"), F.char_length(line).alias("chars"))
+    return F.struct(_line_hash(line).alias("hash"), F.char_length(line).alias("chars"))
+
+
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.trim(line)))
+
+
+def _without_lines(text: Column, hashes: str) -> Column:
+    """The text without the lines whose hashes the column ``hashes`` lists."""
+    left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(hashes, _line_hash(line)))
+    return F.when(F.size(hashes) > 0, F.array_join(left, "\n")).otherwise(text)
 
 
 def frequent_lines(texts: DataFrame, max_documents: int) -> DataFrame:
@@ -109,21 +119,26 @@ def frequent_lines(texts: DataFrame, max_documents: int) -> DataFrame:
         F.col("documents") > max_documents)
 
 
-def _shared_texts(measures: DataFrame, max_documents: int) -> DataFrame:
-    """(host, text_key, left_share, enough) of each text that passed the base
-    rules and has frequent lines."""
+def _verdicts(measures: DataFrame, max_documents: int) -> DataFrame:
+    """(host, text_key, left_share, passed, frequent) of each text that failed the
+    base rules or has frequent lines; ``frequent`` lists the lines to remove."""
     texts = materialize(measures.select("host", "text_key", "base_failed", "lines").dropDuplicates(["host", "text_key"]))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["chars"])
     lines = texts.filter(~F.col("base_failed")).select("host", "text_key", total.alias("total"), F.inline("lines"))
     found = materialize(lines.join(frequent_lines(texts, max_documents), ["host", "hash"]).groupBy(
         "host", "text_key", "total").agg(
-        F.sum("chars").alias("removed"), F.min(F.struct("documents", "hash")).alias("rarest")).select(
-        "host", "text_key", (100 * (1 - F.col("removed") / F.col("total"))).alias("left_share"), "rarest"))
+        F.sum("chars").alias("removed"), F.min(F.struct("documents", "hash")).alias("rarest"),
+        F.collect_set("hash").alias("frequent")).select(
+        "host", "text_key", (100 * (1 - F.col("removed") / F.col("total"))).alias("left_share"), "rarest", "frequent"))
     spared = found.filter(F.col("left_share") < MIN_LEFT_SHARE).groupBy("host", "rarest").agg(
         F.min("text_key").alias("text_key")).select("host", "text_key", F.lit(True).alias("spared"))
+    none = F.array().cast("array<long>")
+    failed = texts.filter("base_failed").select("host", "text_key", F.lit(100.0).alias("left_share"),
+                                                F.lit(False).alias("passed"), none.alias("frequent"))
     return found.join(spared, ["host", "text_key"], "left").select(
         "host", "text_key", "left_share",
-        (F.col("spared").isNotNull() | (F.col("left_share") >= MIN_LEFT_SHARE)).alias("enough"))
+        (F.col("spared").isNotNull() | (F.col("left_share") >= MIN_LEFT_SHARE)).alias("passed"),
+        F.when(F.col("spared").isNull(), F.col("frequent")).otherwise(none).alias("frequent")).unionByName(failed)
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -132,30 +147,39 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns the id column, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept`` and
-    ``left_share`` (per cent of characters in lines that are not frequent),
-    besides ``host`` and ``text_key``, which decide the verdict together. A
+    ``left_share`` (per cent of characters in lines that are not frequent) and
+    ``text`` without its frequent lines, besides ``host`` and ``text_key``, which
+    decide the verdict together. A text spared as the one of its near copies
+    keeps all lines; so does one that fails the base rules. A
     NULL text counts as empty and fails the base rules; rows with a NULL host
     form one host. Repeated rows each get a row.
     """
-    measures = materialize(base_measures(docs, id_col, text_col, host_col))
-    shared = small_side(materialize(_shared_texts(measures, max_documents)))
-    return measures.join(shared, ["host", "text_key"], "left").select(
+    # Texts are measured again rather than stored: only what became of a few travels.
+    measures = base_measures(docs, id_col, text_col, host_col)
+    verdicts = small_side(materialize(_verdicts(measures, max_documents)))
+    return measures.join(verdicts, ["host", "text_key"], "left").select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.coalesce("enough", F.lit(True))).alias("kept"),
-        F.coalesce("left_share", F.lit(100.0)).alias("left_share"), "host", "text_key")
-
-
-def drop_rejected(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """``docs`` without the rejected rows; all columns are kept."""
-    rejected = judge_documents(docs.select(text_col, host_col), text_col, text_col, host_col).filter("NOT kept").select(
-        F.col("host").alias("__host"), F.col("text_key").alias("__key")).distinct()
+        F.coalesce("passed", F.lit(True)).alias("kept"), F.coalesce("left_share", F.lit(100.0)).alias("left_share"),
+        _without_lines(F.col("text"), "frequent").alias("text"), "host", "text_key")
+
+
+def drop_rejected(docs: DataFrame, text_col: str = "text", host_col: str = "source",
+                  max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """``docs`` without the rejected rows, and their texts without frequent
+    lines; all columns are kept."""
+    measures = base_measures(docs.select(text_col, host_col), text_col, text_col, host_col)
+    verdicts = small_side(materialize(_verdicts(measures, max_documents).select(
+        F.col("host").alias("__host"), F.col("text_key").alias("__key"), F.col("passed").alias("__passed"),
+        F.col("frequent").alias("__frequent"))))
     own = [F.coalesce(docs[host_col].cast("string"), F.lit("")) == F.col("__host"),
            text_key(F.coalesce(docs[text_col], F.lit(""))) == F.col("__key")]
-    return docs.join(small_side(materialize(rejected)), own, "left_anti")
+    passed = docs.join(verdicts, own, "left").filter(F.coalesce("__passed", F.lit(True)))
+    return passed.withColumn(text_col, _without_lines(F.col(text_col), "__frequent")).select(*docs.columns)
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Measures and verdict for all documents; a document's host is its source."""
+    """Measures, verdict and text without frequent lines for all documents; a
+    document's host is its source."""
     judged = judge_documents(read_table(spark, folder, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept", "left_share")
+                         "base_failed", "kept", "left_share", "text")

@@ -27,7 +27,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the base rules and are not mostly shared lines."""
+    """Documents that pass the base rules and are not mostly shared lines,
+    without the lines that many documents of their source share."""
     return line_rules.drop_rejected(docs)
 
 

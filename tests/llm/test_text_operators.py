@@ -196,6 +196,16 @@ def test_line_rules_reject_depleted_documents_and_spare_one_near_copy(spark):
     assert kept == [0, 1, 2]
 
 
+def test_line_rules_remove_frequent_lines_from_texts(spark):
+    # Made-up pages: a menu line, in two spellings, around each page's own lines.
+    own = [[" ".join(f"p{n}x{k}x{i}" for i in range(40)) for k in range(2)] for n in range(5)]
+    pages = spark.createDataFrame([(n, f"Home News\n{a}\n\n{b}\n home news", "h") for n, (a, b) in enumerate(own)],
+                                  "doc_id long, text string, source string")
+    expected = {n: f"{a}\n\n{b}" for n, (a, b) in enumerate(own)}
+    for found in (line_rules.judge_documents(pages, max_documents=3), line_rules.drop_rejected(pages, max_documents=3)):
+        assert {r.doc_id: r.text for r in found.collect()} == expected
+
+
 def test_repeated_word_windows_are_counted_once_per_word(spark):
     texts = ["a b c a b c", "a a a a", "a b c d", "x a b c y a b c a b c z"]
     rows = line_rules.judge_documents(spark.createDataFrame(
