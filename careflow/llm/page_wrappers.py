@@ -18,7 +18,6 @@ import re
 from difflib import SequenceMatcher
 from html import unescape
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -121,17 +120,19 @@ def _surroundings(tokens: list[str]) -> list[tuple[bool, bool]]:
     return out
 
 
-def infer_wrapper(streams: list[tuple[list[str], list[bool]]]) -> tuple[list[list], list[list[int]]]:
+def infer_wrapper(streams: list[tuple[list[str], list[int | None], int]]) -> tuple[list[list], list[list[int]]]:
     """Align streams of one host, the most common first.
 
-    Each stream comes with a flag per token that tells whether its text
-    varies. Returns the wrapper's nodes as [token, optional, varies], and for
-    each stream the node of every token.
+    Each stream comes with a hash per token, of its text or None where that
+    varies, and with its number of different pages. Returns the wrapper's nodes
+    as [token, optional, hash, pages], where the hash is None if the node's text
+    varies within a stream or between streams, and for each stream the node of
+    every token.
     """
     nodes: list[list] = []
     order: list[int] = []  # the wrapper's nodes in sequence
     placed = []
-    for tokens, varies in streams:
+    for tokens, hashes, pages in streams:
         places = [-1] * len(tokens)
         sequence: list[int] = []
         now = [nodes[i][0] for i in order]
@@ -139,13 +140,15 @@ def infer_wrapper(streams: list[tuple[list[str], list[bool]]]) -> tuple[list[lis
             if kind == "equal":
                 for i, j in zip(range(a, b), range(c, d), strict=True):
                     places[j] = order[i]
-                    nodes[order[i]][2] |= varies[j]
+                    node = nodes[order[i]]
+                    node[2] = node[2] if node[2] == hashes[j] else None
+                    node[3] += pages
             else:
                 for i in order[a:b]:
                     nodes[i][1] = True
                 for j in range(c, d):
                     places[j] = len(nodes)
-                    nodes.append([tokens[j], bool(placed), varies[j]])
+                    nodes.append([tokens[j], bool(placed), hashes[j], pages])
             sequence += places[c:d] if kind == "equal" else order[a:b] + places[c:d]
         order = sequence
         placed.append(places)
@@ -156,19 +159,22 @@ def _content_places(rows: pd.DataFrame) -> pd.DataFrame:
     """Per stream of one host: the places whose text is content."""
     rows = rows.sort_values(["pages", "stream"], ascending=[False, True])
     streams = [s.split("\n") for s in rows["stream"]]
-    flags = []
-    for tokens, changing in zip(streams, rows["varying"], strict=True):
-        own = np.zeros(len(tokens), dtype=bool)
-        own[list(changing)] = True
-        flags.append(own.tolist())
-    nodes, placed = infer_wrapper(list(zip(streams, flags, strict=True)))
+    hashes = []
+    for tokens, slots in zip(streams, rows["slots"], strict=True):
+        own: list[int | None] = [0] * len(tokens)
+        for slot in slots:
+            own[slot["place"]] = None if slot["varies"] else slot["hash"]
+        hashes.append(own)
+    nodes, placed = infer_wrapper(list(zip(streams, hashes, rows["pages"].tolist(), strict=True)))
     several = rows["pages"].sum() > 1
+    # What only one page says is its own, even if no other page has a place for it.
+    varies = [text is None or pages == 1 for _, _, text, pages in nodes]
     kept = []
     for tokens, places in zip(streams, placed, strict=True):
         around = _surroundings(tokens)
         texts = [i for i, t in enumerate(tokens) if t == _TEXT and not around[i][1]]
         marked = [i for i in texts if around[i][0]]
-        kept.append(marked or [i for i in texts if nodes[places[i]][2] or not several])
+        kept.append(marked or [i for i in texts if varies[places[i]] or not several])
     return pd.DataFrame({"__host": rows["__host"], "stream_key": rows["stream_key"], "place": kept})
 
 
@@ -191,22 +197,25 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
             for place, text in texts:
                 by_place.setdefault(place, []).append(text)
             stream = "\n".join(tokens)
-            rows.append((_hash(stream), stream, [{"place": p, "hash": _hash("\n".join(t))} for p, t in by_place.items()]))
-        return pd.DataFrame(rows, columns=["stream_key", "stream", "slots"])
+            rows.append((_hash(stream), stream, _hash("\n".join(text for _, text in texts)),
+                         [{"place": p, "hash": _hash("\n".join(t))} for p, t in by_place.items()]))
+        return pd.DataFrame(rows, columns=["stream_key", "stream", "said", "slots"])
 
     def read_texts(htmls: pd.Series) -> pd.DataFrame:
         rows = [(_hash("\n".join(tokens)), [{"place": p, "text": t} for p, t in texts])
                 for tokens, texts in map(page_stream, htmls)]
         return pd.DataFrame(rows, columns=["stream_key", "texts"])
 
-    summary = F.pandas_udf(summarise, "stream_key long, stream string, slots array<struct<place:int,hash:long>>")
+    summary = F.pandas_udf(summarise, "stream_key long, stream string, said long, slots array<struct<place:int,hash:long>>")
     seen = materialize(read.select("__host", summary("__html").alias("page")).select("__host", "page.*"))
     key = ["__host", "stream_key"]
-    varying = seen.select(*key, F.inline("slots")).groupBy(*key, "place").agg(
-        (F.min("hash") != F.max("hash")).alias("varies")).filter("varies").groupBy(*key).agg(
-        F.collect_list("place").alias("varying"))
-    streams = seen.groupBy(*key).agg(F.min("stream").alias("stream"), F.count(F.lit(1)).alias("pages")).join(
-        varying, key, "left").withColumn("varying", F.coalesce("varying", F.array().cast("array<int>")))
+    slots = seen.select(*key, F.inline("slots")).groupBy(*key, "place").agg(
+        F.min("hash").alias("hash"), (F.min("hash") != F.max("hash")).alias("varies")).groupBy(*key).agg(
+        F.collect_list(F.struct("place", "hash", "varies")).alias("slots"))
+    # Copies of a page tell nothing about what varies, so they count once.
+    streams = seen.groupBy(*key, "said").agg(F.min("stream").alias("stream")).groupBy(*key).agg(
+        F.min("stream").alias("stream"), F.count(F.lit(1)).alias("pages")).join(slots, key, "left").withColumn(
+        "slots", F.coalesce("slots", F.array().cast("array<struct<place:int,hash:long,varies:boolean>>")))
     content = materialize(streams.groupBy("__host").applyInPandas(
         _content_places, "__host string, stream_key long, place array<int>"))
 

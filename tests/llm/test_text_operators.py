@@ -239,6 +239,18 @@ def test_page_texts_leave_out_furniture(spark):
     assert texts.count((None, "")) == 1
 
 
+def test_page_texts_compare_pages_of_different_structure(spark):
+    # Invented pages without article elements: two built differently, and two copies of one.
+    top, end = "<div id=top>Welcome</div>", "<div id=end>Imprint</div>"
+    rows = [("a", f"{top}<div class=body><p>Story one</p></div>{end}"),
+            ("a", f"{top}<div class=body><h2>Title</h2><p>Story two</p></div>{end}"),
+            ("b", "<div><p>Only page</p></div>"), ("b", "<div><p>Only page</p></div>")]
+    found = page_wrappers.extract_main_text(spark.createDataFrame(
+        [(n, f"https://{h}.example/{n}", page) for n, (h, page) in enumerate(rows)], "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        0: "Story one", 1: "Title Story two", 2: "Only page", 3: "Only page"}
+
+
 def test_replies_follow_what_they_quote(spark):
     # Made-up chat turns.
     rows = [(1, 0, "user", "How deep is it?\nAnd how wide?"), (1, 1, "assistant", "> how deep is it\nTen metres."),
