@@ -43,6 +43,7 @@ _FURNITURE = set(
     "consent cookie cookies dialog footer form head menu modal nav navbar navigation newsletter notice notices popup "
     "promo promoted promotion related replies share sharing sidebar social sponsor sponsored subscribe toolbar".split())
 _CONTENT = {"article", "main"}
+_WHOLE = _CONTENT | {"html", "body"}  # their classes tell of the page's layout, not of what they hold
 _LONGEST_GROUP = 12  # structural tokens in a repeated group
 _TEXT = "#"
 
@@ -97,26 +98,34 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - 2 ** 63
 
 
-def _surroundings(tokens: list[str]) -> list[tuple[bool, bool]]:
-    """For each token: is it inside content markup, and inside furniture?"""
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+def _surroundings(tokens: list[str], layout: bool = False) -> list[tuple[bool, bool]]:
+    """For each token: is it inside content markup, and inside furniture?
+
+    Furniture is known by its element or by its labels. A main element is
+    content whatever labels the containers around it have. With ``layout``, so
+    is an article.
+    """
+    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
     out = []
     for token in tokens:
         name = token.lstrip("</").split(" ")[0]
         if token.startswith("</"):
-            if any(open_name == name for open_name, _, _ in stack):
+            if any(open_name == name for open_name, *_ in stack):
                 while stack.pop()[0] != name:
                     pass
         elif token != _TEXT:
             while stack[-1][0] in _SELF_CLOSING and name in _SELF_CLOSING | {"h1", "h2", "h3", "div", "section"}:
                 stack.pop()
-            _, content, furniture = stack[-1]
-            words = set(re.split("[^a-z]+", token))
+            _, content, furniture, labelled = stack[-1]
+            if name == "main" or (layout and name == "article" and not content):
+                labelled = False
             content = content or name in _CONTENT
             # A header inside an article holds its title; elsewhere it is the page's.
-            furniture = furniture or bool(words & _FURNITURE) or ("header" in words and not content)
-            stack.append((name, content, furniture))
-        out.append(stack[-1][1:])
+            known = _FURNITURE if content else _FURNITURE | {"header"}
+            furniture = furniture or name in known
+            labelled = labelled or (name not in _WHOLE and not known.isdisjoint(re.split("[^a-z]+", token)))
+            stack.append((name, content, furniture, labelled))
+        out.append((stack[-1][1], stack[-1][2] or stack[-1][3]))
     return out
 
 
@@ -171,9 +180,13 @@ def _content_places(rows: pd.DataFrame) -> pd.DataFrame:
     varies = [text is None or pages == 1 for _, _, text, pages in nodes]
     kept = []
     for tokens, places in zip(streams, placed, strict=True):
-        around = _surroundings(tokens)
-        texts = [i for i, t in enumerate(tokens) if t == _TEXT and not around[i][1]]
-        marked = [i for i in texts if around[i][0]]
+        # Articles in labelled containers are comments or teasers, unless the page has no others.
+        for layout in (False, True):
+            around = _surroundings(tokens, layout)
+            texts = [i for i, t in enumerate(tokens) if t == _TEXT and not around[i][1]]
+            marked = [i for i in texts if around[i][0]]
+            if marked:
+                break
         kept.append(marked or [i for i in texts if varies[places[i]] or not several])
     return pd.DataFrame({"__host": rows["__host"], "stream_key": rows["stream_key"], "place": kept})
 

@@ -251,6 +251,17 @@ def test_page_texts_compare_pages_of_different_structure(spark):
         0: "Story one", 1: "Title Story two", 2: "Only page", 3: "Only page"}
 
 
+def test_page_texts_survive_layout_classes(spark):
+    # Invented pages whose layout classes name furniture.
+    pages = ["<body class=has-sidebar><article>A</article><div class=sidebar>no</div></body>",
+             "<main class='with-sidebar'><p>A</p><aside>no</aside></main>", "<article class=related-topics>A</article>",
+             "<div class=with-sidebar><article>A</article><nav><article>no</article></nav></div>",
+             "<article>A</article><div class=comments><article>no</article></div>"]
+    found = page_wrappers.extract_main_text(spark.createDataFrame(
+        [(n, f"https://h{n}.example/", page) for n, page in enumerate(pages)], "page_id long, url string, html string"))
+    assert [r.text for r in found.collect()] == ["A"] * len(pages)
+
+
 def test_replies_follow_what_they_quote(spark):
     # Made-up chat turns.
     rows = [(1, 0, "user", "How deep is it?\nAnd how wide?"), (1, 1, "assistant", "> how deep is it\nTen metres."),
