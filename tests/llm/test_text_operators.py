@@ -274,3 +274,15 @@ def test_replies_follow_what_they_quote(spark):
     assert [(first[t].thread_turn, first[t].position) for t in range(5)] == [(0, 0), (0, 1), (0, 2), (0, 3), (4, 0)]
     assert first[3].text == "Yes." and first[3].n_linked == 2
     assert len(found) == len(rows)
+
+
+def test_replies_link_the_latest_turn_that_said_a_passage(spark):
+    # Made-up chat turns.
+    texts = ["The bridge is closed until the end of May.\nTake the ferry.", "Thanks.", "Which ferry?", "Thanks.",
+             "> Thanks.\nWelcome.", "> The bridge is closed\n> until the end of May. Take\n> the ferry.\nWhy?",
+             "> Take the ferry.\n> Thanks.\nBoth."]
+    found = quotation_links.link_quotations(spark.createDataFrame(
+        [(1, n, "user", text) for n, text in enumerate(texts)], "conv_id long, turn long, role string, text string"))
+    rows = {r.turn: r for r in found.collect()}
+    assert [rows[n].parent_turn for n in range(7)] == [None, None, None, None, 3, 0, 0]
+    assert [rows[n].n_linked for n in range(4, 7)] == [1, 3, 2]
