@@ -1,84 +1,82 @@
-"""Token ids of many texts at the speed of a dictionary lookup.
+"""Token ids of whole texts for byte-level BPE tokenizer files.
 
-A byte-level BPE tokenizer splits a text before it merges, and never across
-the start of a space that stands beside a non-space character. The stretches
-between such spaces repeat a lot in a corpus, so each worker encodes a stretch
-once with the tokenizers library and remembers its ids.
+A byte-level vocabulary whose ids follow its merge order is a table of byte
+strings with ranks. tiktoken merges such a table several times faster than the
+tokenizers library and gives the same ids.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 
-_SPACE = "\u0120"  # how byte-level vocabularies write a space
-# A space with white space on both sides belongs to a longer run, which the tokenizer splits as a whole.
-_INSIDE_RUN = re.compile(r"\s \s")
+# How byte-level tokenizers cut a text before they merge.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: printable
+    Latin-1 characters are themselves, the other bytes follow from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)) - set(printable))
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 class TextIds:
-    """Ids of whole texts as little-endian unsigned 32-bit bytes, equal to the
-    tokenizer's own for every text.
+    """Encoder of a byte-level BPE tokenizer file (``.json``).
 
-    ``max_known`` bounds the remembered stretches, hence the worker's memory.
+    Ids equal the tokenizers library's without added tokens. The strings of
+    special tokens inside a text become their ids, or with
+    ``special_as_text=True`` ordinary text. ``token_bytes`` holds the bytes of
+    each id.
     """
 
-    def __init__(self, tokenizer_file: str, max_known: int = 300_000):
+    def __init__(self, tokenizer_file: str, special_as_text: bool = False):
+        with open(tokenizer_file, encoding="utf-8") as f:
+            spec = json.load(f)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        letters = byte_letters()
+        ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items()
+                 if token not in special}
+        merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in spec["model"]["merges"]]
+        order = [spec["model"]["vocab"][m] for m in merged]
+        if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel" or order != sorted(order):
+            raise ValueError(f"{tokenizer_file} is no byte-level BPE with ids in merge order")
+        self._encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._allowed = set() if special_as_text else set(special)
+        self._file, self._special_as_text = tokenizer_file, special_as_text
+        self.token_bytes = [b""] * (max([*ranks.values(), *special.values()]) + 1)
+        for piece, i in ranks.items():
+            self.token_bytes[i] = piece
+        for text, i in special.items():
+            self.token_bytes[i] = text.encode()
+
+    def ids(self, text: str) -> np.ndarray:
+        """Ids of one text as unsigned 32-bit integers."""
+        try:
+            return self._encoding.encode_to_numpy(text, allowed_special=self._allowed, disallowed_special=())
+        except ValueError:  # the split pattern gives up on white space of about a million characters
+            return np.array(self._library().encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    def _library(self):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
-        self._starts_with_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self._starts_with_space[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
-        self._max_known = max_known
-        self._after_space: dict[str, bytes] = {}
-
-    def _library(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _learn(self, parts: list[str]) -> None:
-        """Encode stretches that follow a space. Many go into one text, which
-        costs far less than a call for each: every token that starts with a
-        space begins the next stretch."""
-        joined = [p for p in parts if p and not p[0].isspace()]
-        alone = [p for p in parts if not p or p[0].isspace()]
-        for at in range(0, len(joined), 5000):
-            some = joined[at:at + 5000]
-            ids = np.frombuffer(self._library([" " + " ".join(some)])[0], dtype="<u4")
-            starts = np.append(np.flatnonzero(self._starts_with_space[ids]), len(ids)) * 4
-            data = ids.tobytes()
-            self._after_space.update(
-                (p, data[a:b]) for p, a, b in zip(some, starts.tolist(), starts[1:].tolist(), strict=False))
-        self._after_space.update(zip(alone, self._library([" " + p for p in alone]), strict=True))
+        tokenizer = Tokenizer.from_file(self._file)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._special_as_text
+        return tokenizer
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        out: list[bytes | None] = [None] * len(texts)
-        whole, split = [], []
-        for i, text in enumerate(texts):
-            if _INSIDE_RUN.search(text) or any(s in text for s in self._special):
-                whole.append(i)
-            else:
-                split.append((i, text.split(" ")))
-        for i, ids in zip(whole, self._library([texts[i] for i in whole]), strict=True):
-            out[i] = ids
-        known = self._after_space
-        if len(known) > self._max_known:
-            known.clear()
-        self._learn(list({part for _, parts in split for part in parts[1:]} - known.keys()))
-        firsts = self._library([parts[0] for _, parts in split])
-        for (i, parts), first in zip(split, firsts, strict=True):
-            out[i] = first + b"".join(map(known.__getitem__, parts[1:]))
-        return out
+        """Ids of each text as little-endian unsigned 32-bit bytes."""
+        return [self.ids(t).astype("<u4", copy=False).tobytes() for t in texts]
 
 
 @lru_cache(maxsize=2)
-def shared_text_ids(tokenizer_file: str) -> TextIds:
-    """One encoder per worker process, so that later tasks find what earlier ones learnt."""
-    return TextIds(tokenizer_file)
+def shared_text_ids(tokenizer_file: str, special_as_text: bool = False) -> TextIds:
+    """One encoder per worker process, built by its first task."""
+    return TextIds(tokenizer_file, special_as_text)
