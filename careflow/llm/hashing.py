@@ -36,7 +36,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _block_hashes(data: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def _block_hashes(data: np.ndarray, classes: np.ndarray, beginnings: tuple[int, ...] = ()) -> np.ndarray:
     kind = classes[data]
     edge = np.flatnonzero(np.diff(kind)) + 1
     edges = np.concatenate(([0], edge, [len(data)]))
@@ -44,22 +44,29 @@ def _block_hashes(data: np.ndarray, classes: np.ndarray) -> np.ndarray:
     first, last = edges[:-1][word], edges[1:][word]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _UP[:len(data)], out=sums[1:])
-    return mix((sums[last] - sums[first]) * _DOWN[first])
+    found = [mix((sums[last] - sums[first]) * _DOWN[first])]
+    for size in beginnings:
+        longer = first[last - first > size]
+        found.append(mix((sums[longer + size] - sums[longer]) * _DOWN[longer] + np.uint64(size)))
+    return np.concatenate(found) if beginnings else found[0]
 
 
-def word_hashes(text: str, classes: np.ndarray = WORDS) -> np.ndarray:
+def word_hashes(text: str, classes: np.ndarray = WORDS, beginnings: tuple[int, ...] = ()) -> np.ndarray:
     """64-bit hash of each word, in text order. Long texts are taken in blocks
-    that end between words, so memory beyond the hashes stays small."""
+    that end between words, so memory beyond the hashes stays small.
+
+    ``beginnings`` adds the hashes of the first so many bytes of each longer
+    word; the order is then by block and kind."""
     raw = text.encode("utf-8", "surrogatepass")
     if len(raw) <= _BLOCK:
-        return _block_hashes(np.frombuffer(raw, np.uint8), classes) if raw else np.zeros(0, np.uint64)
+        return _block_hashes(np.frombuffer(raw, np.uint8), classes, beginnings) if raw else np.zeros(0, np.uint64)
     out, at = [], 0
     while at < len(raw):
         end = min(at + _BLOCK, len(raw))
         if end < len(raw):
             space = max(raw.rfind(b" ", at + 1, end), raw.rfind(b"\n", at + 1, end))
             end = space if space > at else end  # a single word longer than a block is hashed in parts
-        out.append(_block_hashes(np.frombuffer(raw[at:end], np.uint8), classes))
+        out.append(_block_hashes(np.frombuffer(raw[at:end], np.uint8), classes, beginnings))
         at = end
     return np.concatenate(out)
 

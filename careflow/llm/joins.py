@@ -34,3 +34,20 @@ def stored(df: DataFrame) -> DataFrame:
     path = work_path(df.sparkSession, "pass")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_group_totals(rows: DataFrame, group: str, value: str, total: str, most: int = 500_000) -> DataFrame:
+    """Add the sum of ``value`` over all rows with an equal ``group`` (NULL
+    equals NULL). ``rows`` must be stored, because they are read several times.
+
+    Groups with more than one in ``most`` of all rows are at most ``most`` by
+    number and are broadcast; what is left to shuffle has no large group.
+    """
+    name = F.col(group).alias("__group")
+    sums = stored(rows.groupBy(name).agg(F.sum(value).alias(total), F.count(F.lit(1)).alias("__rows")))
+    hot = F.col("__rows") * most > rows.count()
+    parts = []
+    for some, others in ((F.broadcast(sums.filter(hot)), None), (sums.filter(~hot), F.broadcast(sums.filter(hot)))):
+        left = rows if others is None else rows.join(others, F.col(group).eqNullSafe(F.col("__group")), "left_anti")
+        parts.append(left.join(some, F.col(group).eqNullSafe(F.col("__group"))).drop("__group", "__rows"))
+    return parts[0].unionByName(parts[1])
