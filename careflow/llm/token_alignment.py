@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,16 +69,20 @@ def _counting(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)
 
 
-def link_tokens(cuts_a: np.ndarray, cuts_b: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token positions of every linked pair. One-to-one groups pair off as they
-    stand; inside an irregular group each cut of either side starts a pair."""
+def link_tokens(cuts_a: np.ndarray, cuts_b: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Token positions of every linked pair, and for each side whether a token
+    ends a group. One-to-one groups pair off as they stand; inside an irregular
+    group each cut of either side starts a pair."""
     i, j, run, size_a, size_b = runs.T
     first_a, first_b = _counting(i, run), _counting(j, run)
     rough = size_a > 0
-    tokens_a, tokens_b = _counting((i + run)[rough], size_a[rough]), _counting((j + run)[rough], size_b[rough])
+    i, j, size_a, size_b = (i + run)[rough], (j + run)[rough], size_a[rough], size_b[rough]
+    tokens_a, tokens_b = _counting(i, size_a), _counting(j, size_b)
     cuts = np.union1d(cuts_a[tokens_a], cuts_b[tokens_b])
+    ends_a, ends_b = np.zeros(len(cuts_a), bool), np.zeros(len(cuts_b), bool)
+    ends_a[first_a] = ends_a[i + size_a - 1] = ends_b[first_b] = ends_b[j + size_b - 1] = True
     return (np.append(first_a, tokens_a[np.searchsorted(cuts_a[tokens_a], cuts)]),
-            np.append(first_b, tokens_b[np.searchsorted(cuts_b[tokens_b], cuts)]))
+            np.append(first_b, tokens_b[np.searchsorted(cuts_b[tokens_b], cuts)]), ends_a, ends_b)
 
 
 class TokenAligner:
@@ -93,7 +98,18 @@ class TokenAligner:
         self._sizes_a = np.array([len(t) for t in self._bytes.token_bytes])
         self._sizes_b = np.array([len(t) for t in self._piece_bytes])
         self.sizes = len(self._sizes_a), len(self._sizes_b)
-        self._names = [str(i) for i in range(max(self.sizes))]
+        # Each id as text: of A within and at the end of a group, then of B.
+        self._written = [f"{i}{mark}".encode() for size, marks in zip(self.sizes, (",|", ",;"), strict=True)
+                         for i in range(size) for mark in marks]
+
+    def _groups(self, ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> bytes:
+        """The groups as text: A's ids, a bar, B's ids; a semicolon between groups."""
+        last_a, last_b = np.flatnonzero(ends_a), np.flatnonzero(ends_b)
+        group_a, group_b = np.cumsum(ends_a) - ends_a, np.cumsum(ends_b) - ends_b
+        order = np.empty(len(ids_a) + len(ids_b), np.int64)
+        order[np.arange(len(ids_a)) + np.append(0, last_b + 1)[group_a]] = 2 * ids_a + ends_a
+        order[np.arange(len(ids_b)) + (last_a + 1)[group_b]] = 2 * (self.sizes[0] + ids_b) + ends_b
+        return b"".join(map(self._written.__getitem__, order.tolist()))[:-1]
 
     def align(self, text: str) -> tuple[int, int, int, int, str, np.ndarray]:
         """Token counts of both sides, groups, links, the SHA-256 of the groups'
@@ -104,27 +120,25 @@ class TokenAligner:
         if not text or b"".join(map(self._piece_bytes.__getitem__, ids_b)) != (" " + text).encode():
             return nothing
         ids_a = self._bytes.ids(" " + text).astype(np.int64)
-        named_a = list(map(self._names.__getitem__, ids_a.tolist()))
-        named_b = list(map(self._names.__getitem__, ids_b))
         ids_b = np.array(ids_b)
         cuts_a, cuts_b = np.cumsum(self._sizes_a[ids_a]), np.cumsum(self._sizes_b[ids_b])
-        found, groups = [], []
-        for item in diagonal_runs(cuts_a, cuts_b):
-            i, j, run, size_a, size_b = item
-            found.append(item)
-            groups.extend([f"{x}|{y}" for x, y in zip(named_a[i:i + run], named_b[j:j + run], strict=True)])
-            if size_a:
-                i, j = i + run, j + run
-                groups.append(f"{','.join(named_a[i:i + size_a])}|{','.join(named_b[j:j + size_b])}")
-        at_a, at_b = link_tokens(cuts_a, cuts_b, np.array(found))
-        return (len(ids_a), len(ids_b), len(groups), len(at_a), hashlib.sha256(";".join(groups).encode()).hexdigest(),
+        runs = np.array(list(diagonal_runs(cuts_a, cuts_b)))
+        at_a, at_b, ends_a, ends_b = link_tokens(cuts_a, cuts_b, runs)
+        digest = hashlib.sha256(self._groups(ids_a, ids_b, ends_a, ends_b)).hexdigest()
+        return (len(ids_a), len(ids_b), int(ends_a.sum()), len(at_a), digest,
                 ids_a[at_a] * self.sizes[1] + ids_b[at_b])
 
 
+@lru_cache(maxsize=1)
+def shared_aligner(byte_file: str, piece_file: str) -> TokenAligner:
+    """One aligner per worker process, built by its first task."""
+    return TokenAligner(byte_file, piece_file)
+
+
 def _aligned_texts(docs: DataFrame, byte_file: str, piece_file: str, id_col: str, text_col: str) -> DataFrame:
     """One row per document with its distinct linked pairs and how often each occurs."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = TokenAligner(byte_file, piece_file)
+        aligner = shared_aligner(byte_file, piece_file)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
@@ -135,7 +149,7 @@ def _aligned_texts(docs: DataFrame, byte_file: str, piece_file: str, id_col: str
                     rows.append((*figures, pairs.astype(kind).tobytes(), times.astype("<u4").tobytes()))
                 yield pa.record_batch([part.column(0), *map(pa.array, zip(*rows, strict=True))], schema=schema)
 
-    kind = pair_type(TokenAligner(byte_file, piece_file).sizes)
+    kind = pair_type(shared_aligner(byte_file, piece_file).sizes)
     columns = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary, times binary"
     id_type = docs.schema[id_col].dataType
     from pyspark.sql.pandas.types import to_arrow_type
@@ -204,7 +218,7 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str, frequent_p
     all tasks; links of rarer pairs meet their counts in a shuffle, where no
     key is hot because each is rare. The result is the same for any number.
     """
-    size_a, size_b = TokenAligner(byte_file, piece_file).sizes
+    size_a, size_b = shared_aligner(byte_file, piece_file).sizes
     kind = pair_type((size_a, size_b))
     aligned = stored(_aligned_texts(docs, byte_file, piece_file, id_col, text_col)
                      .withColumn("row", F.monotonically_increasing_id()))
