@@ -315,6 +315,57 @@ def final_visit_ids(candidates: DataFrame) -> DataFrame:
     return best.select("encounter_id", F.col("__best.visit_occurrence_id_new").alias("visit_occurrence_id_new"))
 
 
+def visit_of_encounters(enc: DataFrame, visits: DataFrame, ip_classes: Sequence[str] = IP_CLASSES,
+                        er_classes: Sequence[str] = ER_CLASSES, op_classes: Sequence[str] = OP_CLASSES) -> DataFrame:
+    """The visit of each encounter id, as ``final_visit_ids`` chooses it, without
+    listing the candidates.
+
+    Visit ids rise with the visits' starts. So among a patient's visits that
+    end at or after an encounter's start, the one with the smallest id started
+    first; if it holds the encounter, it is the choice, and if it doesn't, none
+    does. One backward scan over visit ends and encounter starts carries that
+    smallest id for each kind of visit.
+    """
+    group = _class_group("encounterclass", ip_classes, er_classes, op_classes)
+    asked = (enc.filter(F.col("patient").isNotNull() & F.col("start").isNotNull())
+             .select("patient", F.col("start").alias("at"), F.col("id").alias("encounter_id"), group.alias("kind"))
+             .distinct())
+    ended = (visits.filter(F.col("patient").isNotNull() & (F.col("visit_end_date") >= F.col("visit_start_date")))
+             .select("patient", "visit_start_date", "visit_end_date", group.alias("kind"),
+                     F.struct("visit_occurrence_id", "visit_start_date").alias("visit")))
+    none = F.lit(None).cast("struct<visit_occurrence_id:bigint,visit_start_date:timestamp>")
+    of_kind = {"any_visit": F.col("visit"), "ip_visit": F.when(F.col("kind") == "IP", F.col("visit")),
+               "op_visit": F.when(F.col("kind") == "OP", F.col("visit"))}
+    timeline = ended.select("patient", F.col("visit_end_date").alias("at"), F.lit(None).cast("string").alias("encounter_id"),
+                            "kind", F.lit(False).alias("asked"), *[v.alias(name) for name, v in of_kind.items()])
+    timeline = timeline.unionByName(asked.withColumn("asked", F.lit(True)).select(
+        "*", *[none.alias(name) for name in of_kind]))
+    # Visits that end as the encounter starts still hold it, so they come first.
+    held = running_aggregates(timeline, ["patient"], utc_day_number("at"), [F.col("at").desc(), F.col("asked")],
+                              [("min", name, f"least_{name}") for name in of_kind], bucket_descending=True)
+    same_start = ended.filter(F.col("kind") == "ER").groupBy("patient", F.col("visit_start_date").alias("at")).agg(
+        F.min("visit.visit_occurrence_id").alias("er_visit"))
+    found = held.filter("asked").join(same_start, ["patient", "at"], "left")
+
+    def holds(name: str, strictly: bool = False):
+        begun = F.col(f"least_{name}.visit_start_date")
+        return begun < F.col("at") if strictly else begun <= F.col("at")
+
+    ip, op = (F.col(f"least_{name}.visit_occurrence_id") for name in ("ip_visit", "op_visit"))
+    kind = F.col("kind")
+
+    def ranked(priority: int, visit):
+        return F.struct(F.lit(priority).alias("priority"), visit.cast("long").alias("visit"))
+
+    choice = (F.when(kind.isin("IP", "OP") & holds("ip_visit"), ranked(1, ip))
+              .when((kind == "ER") & holds("ip_visit", strictly=True), ranked(1, ip))
+              .when((kind == "ER") & F.col("er_visit").isNotNull(), ranked(2, F.col("er_visit")))
+              .when((kind == "OP") & holds("op_visit"), ranked(2, op))
+              .otherwise(ranked(99, F.lit(None))))
+    return found.filter(holds("any_visit")).groupBy("encounter_id").agg(F.min(choice).alias("best")).select(
+        "encounter_id", F.col("best.visit").alias("visit_occurrence_id_new"))
+
+
 # DuckDB SQL stating the same results for the visit queries, over views named after the tables.
 _ENC = """enc AS (
   SELECT id, CAST(start AS TIMESTAMP) AS start, CAST(stop AS TIMESTAMP) AS stop, patient, encounterclass

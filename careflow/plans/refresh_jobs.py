@@ -32,8 +32,8 @@ def omop_refresh(enc: DataFrame, pat: DataFrame, out_root: str) -> DataFrame:
         return spark.read.parquet(f"{root}/{name}")
 
     all_v = write("all_visits", visits.all_visits(enc))
-    cands = write("encounter_visit_candidates", visits.encounter_visit_candidates(enc, all_v))
-    final = write("final_visit_ids", visits.final_visit_ids(cands))
+    write("encounter_visit_candidates", visits.encounter_visit_candidates(enc, all_v))
+    final = write("final_visit_ids", visits.visit_of_encounters(enc, all_v))
     person = write("person", omop.omop_person(pat))
     write("observation_period", omop.omop_observation_period(person, enc))
     write("visit_occurrence", omop.omop_visit_occurrence(all_v, final, person))

@@ -118,7 +118,7 @@ def encounter_visit_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def final_visit_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     enc = _enc(spark, base_dir)
-    return visits.final_visit_ids(visits.encounter_visit_candidates(enc, visits.all_visits(enc)))
+    return visits.visit_of_encounters(enc, visits.all_visits(enc))
 
 
 # OMOP
@@ -137,7 +137,7 @@ def observation_periods_with_gaps(spark: SparkSession, base_dir: str) -> DataFra
 def omop_visit_occurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     enc = _enc(spark, base_dir)
     all_v = visits.all_visits(enc)
-    final = visits.final_visit_ids(visits.encounter_visit_candidates(enc, all_v))
+    final = visits.visit_of_encounters(enc, all_v)
     return omop.omop_visit_occurrence(all_v, final, omop.omop_person(_pat(spark, base_dir)))
 
 
