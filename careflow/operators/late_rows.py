@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.operators.ingest import append_batch, read_landed
+from careflow.schemas import CHILD_TABLES
 
 DELIVERED = "delivered_at"
 
@@ -47,8 +48,8 @@ def land_late_rows(deliveries: dict, enc: DataFrame, landing_root: str) -> dict:
 
     ``deliveries`` maps a child table's name to its delivered rows (the child
     columns and ``delivered_at``). Per table, the ordinary rows of encounters
-    that have none are appended first, then the missing late ones. Returns the
-    rows that the correction appended, by table.
+    that have none and the missing late ones are appended in one batch. Returns
+    the late rows appended, by table.
     """
     appended = {}
     for name, delivered in deliveries.items():
@@ -57,8 +58,24 @@ def land_late_rows(deliveries: dict, enc: DataFrame, landing_root: str) -> dict:
         ordinary, late = split_deliveries(delivered, landed, enc)
         columns = landed.columns
         # The late rows are settled before the ordinary ones land and make their encounters known.
-        both = missing_rows(late, landed.unionByName(ordinary.select(*columns))).withColumn("__late", F.lit(True))
-        batch = append_batch(both.unionByName(ordinary.select(*columns).withColumn("__late", F.lit(False))),
+        missing = missing_rows(late, landed.unionByName(ordinary.select(*columns))).withColumn("correction", F.lit(True))
+        batch = append_batch(missing.unionByName(ordinary.select(*columns).withColumn("correction", F.lit(False))),
                              landing_root, name)
-        appended[name] = batch.filter("__late").select(*columns)
+        appended[name] = batch.filter("correction").select(*columns)
     return appended
+
+
+# DuckDB SQL stating the rows appended per table and encounter.
+LATE_CHILD_ROWS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS table_name, encounter, count(*) AS rows FROM (
+  SELECT * EXCLUDE (delivered_at) FROM new_{name} n
+  WHERE encounter IN (SELECT id FROM encounters)
+    AND (encounter IN (SELECT encounter FROM {name} WHERE encounter IS NOT NULL)
+         OR delivered_at > (SELECT min(delivered_at) FROM new_{name} f WHERE f.encounter = n.encounter))
+  EXCEPT (
+    SELECT * FROM {name}
+    UNION ALL SELECT * EXCLUDE (delivered_at) FROM new_{name} n
+    WHERE encounter IN (SELECT id FROM encounters)
+      AND encounter NOT IN (SELECT encounter FROM {name} WHERE encounter IS NOT NULL)
+      AND delivered_at = (SELECT min(delivered_at) FROM new_{name} f WHERE f.encounter = n.encounter)))
+GROUP BY encounter""" for name in CHILD_TABLES)

@@ -7,14 +7,17 @@ lineage, and a lost executor only recomputes the step it was running.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from careflow.operators import features, ingest, labels, monitor, omop, visits
 from careflow.schemas import CHILD_TABLES
 from careflow.functions.time import utc_month_start
 from careflow.session import work_path
-from careflow.sources.tables import read_table
+from careflow.sources.tables import read_table, write_whole
 
 OMOP_TABLES = ("all_visits", "encounter_visit_candidates", "final_visit_ids", "person",
                "observation_period", "visit_occurrence")
@@ -67,18 +70,19 @@ def read_feature_table(spark: SparkSession, table_root: str, schema) -> DataFram
 
 def merge_into_feature_table(spark: SparkSession, table_root: str, rows: DataFrame, keys) -> tuple:
     """Validate ``rows`` and merge the accepted ones into the current version
-    as a new version; rejected rows go to a quarantine folder of the same
-    version. Returns (accepted rows, rejected rows) of this merge."""
+    as a new version, which appears only when complete; rejected rows go to a
+    quarantine folder of the merge. Returns (accepted rows, rejected rows) of this merge."""
     accepted, rejected = features.validate_keys(rows, keys)
-    v = latest_version(spark, table_root)
-    nxt = 1 if v is None else v + 1
+    version = (latest_version(spark, table_root) or 0) + 1
     root = table_root.rstrip("/")
-    rejected.write.mode("errorifexists").parquet(f"{root}/_rejected/v{nxt}")
-    accepted.write.mode("errorifexists").parquet(f"{root}/_staged/v{nxt}")
-    staged = spark.read.schema(rows.schema).parquet(f"{root}/_staged/v{nxt}")
+    # Each attempt has a folder of its own, so a stopped one blocks nothing.
+    attempt = f"{root}/_merges/v{version}-{uuid.uuid4().hex}"
+    rejected.write.parquet(f"{attempt}/rejected")
+    accepted.write.parquet(f"{attempt}/accepted")
+    staged = spark.read.schema(rows.schema).parquet(f"{attempt}/accepted")
     current = read_feature_table(spark, table_root, rows.schema)
-    features.feature_upsert(current, staged, keys).write.mode("errorifexists").parquet(f"{root}/v{nxt}")
-    return staged, spark.read.schema(rejected.schema).parquet(f"{root}/_rejected/v{nxt}")
+    write_whole(features.feature_upsert(current, staged, keys), f"{root}/v{version}")
+    return staged, spark.read.schema(rejected.schema).parquet(f"{attempt}/rejected")
 
 
 def feature_store_refresh(enc: DataFrame, pat: DataFrame, store_root: str) -> DataFrame:
@@ -125,27 +129,44 @@ def incremental_feature_merge_catch_up(enc: DataFrame) -> DataFrame:
         .select(*features.encounter_features(enc).columns)
 
 
-def merge_month_features(spark: SparkSession, table_root: str, month_encounters: DataFrame) -> tuple:
-    """After one month has landed: compute its encounter features and merge
-    the accepted keys into the versioned encounter feature table."""
-    return merge_into_feature_table(spark, table_root, features.encounter_features(month_encounters),
-                                    ["encounter_id"])
+def merge_month_features(table_root: str, landed: DataFrame) -> None:
+    """Merge the encounter features of landed months into the encounter feature table.
+
+    ``landed`` are encounters with their ``start_month``. The table holds one
+    part per month with the keys accepted in it, so a merge writes only the
+    parts of the months it is given, and running an old month again changes
+    nothing. Rejected rows are stored by month under ``_rejected``.
+    """
+    root = table_root.rstrip("/")
+    rows = features.encounter_features(landed, carry=["start_month"])
+    accepted, rejected = features.validate_keys(rows.filter(F.col("start_month").isNotNull()),
+                                                ["start_month", "encounter_id"])
+    for part, path in ((rejected, f"{root}/_rejected"), (accepted, root)):
+        part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("start_month").parquet(path)
+
+
+def read_month_features(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
+    """The encounter feature table: each key's row from the latest month that accepted it."""
+    parts = spark.read.schema(StructType([*schema.fields, StructField("start_month", TimestampType())])).parquet(table_root)
+    latest = parts.groupBy("encounter_id").agg(F.max_by(F.struct(*schema.fieldNames()), "start_month").alias("row"))
+    return latest.select("row.*")
 
 
 def incremental_feature_merge(enc: DataFrame, work_root: str) -> DataFrame:
     """Land encounters by UTC start month and, after each month, merge its
-    encounter features into the versioned encounter feature table. Encounters
-    are staged partitioned by month first, so each month's merge reads only
-    its own partition. Returns the table after the last month."""
+    features into the encounter feature table. Encounters are staged by month
+    first, so each merge reads and writes only its own month. Returns the
+    table after the last month."""
     spark = enc.sparkSession
     root = work_root.rstrip("/")
     staged = ingest.month_partitioned_write(enc.filter(F.col("start").isNotNull()), f"{root}/staged")
+    table, schema = f"{root}/enc_features", features.encounter_features(enc).schema
     months = [r[0] for r in staged.select("start_month").distinct().orderBy("start_month").collect()]
-    table = f"{root}/enc_features"
+    if not months:
+        return spark.createDataFrame([], schema)
     for month in months:
-        rows = staged.filter(F.col("start_month") == F.lit(month)).drop("start_month")
-        merge_month_features(spark, table, rows)
-    return read_feature_table(spark, table, features.encounter_features(enc).schema)
+        merge_month_features(table, staged.filter(F.col("start_month") == F.lit(month)))
+    return read_month_features(spark, table, schema)
 
 
 def monthly_refresh(spark: SparkSession, sources: dict, root: str, model, model_version: str = "current",

@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ("patients", "encounters", "conditions", "procedures", "observations", "medications",
-          "immunizations", "readmission_predictions", "trial_runs")
+          "immunizations", "readmission_predictions", "trial_runs", "new_conditions", "new_procedures",
+          "new_observations", "new_medications", "new_immunizations")
 
 
 def duck(sf_dir: str):

@@ -42,3 +42,21 @@ def test_month_by_month_merge_equals_one_pass(spark, scratch):
     assert sorted(map(str, stepwise.collect())) == sorted(map(str, one_pass.collect()))
     got = {r.encounter_id: r.enc_length for r in stepwise.collect()}
     assert got == {"a": 4 * 3600, "b": 3600, "c": 3 * 86400}
+
+
+def test_merging_an_old_month_again_changes_nothing(spark, scratch):
+    import datetime as dt
+    from careflow.operators import features, ingest
+    from test_visit_fixture import enc_df
+    d = dt.datetime
+    enc = ingest.with_start_month(enc_df(spark, [
+        ("a", "p", "wellness", d(2020, 1, 3), d(2020, 1, 3, 1)), ("a", "p", "wellness", d(2020, 2, 3), d(2020, 2, 3, 4)),
+        ("b", "p", "wellness", d(2020, 1, 4), d(2020, 1, 4, 1))]))
+    schema = features.encounter_features(enc).schema
+
+    def merge(month):
+        refresh_jobs.merge_month_features(f"{scratch}/t", enc.filter(enc["start_month"] == d(2020, month, 1)))
+        return {r.encounter_id: r.enc_length for r in refresh_jobs.read_month_features(spark, f"{scratch}/t", schema).collect()}
+
+    assert merge(1) == {"a": 3600, "b": 3600}
+    assert merge(2) == merge(1) == {"a": 4 * 3600, "b": 3600}
