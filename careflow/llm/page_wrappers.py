@@ -44,8 +44,21 @@ _FURNITURE = set(
     "promo promoted promotion related replies share sharing sidebar social sponsor sponsored subscribe toolbar".split())
 _CONTENT = {"article", "main"}
 _WHOLE = _CONTENT | {"html", "body"}  # their classes tell of the page's layout, not of what they hold
-_LONGEST_GROUP = 12  # structural tokens in a repeated group
 _TEXT = "#"
+STREAMS = 128  # distinct streams of a host that one task aligns
+
+
+def repeated_end(shape: str) -> int:
+    """Length of the shortest group at the end that also stands right before it, or 0."""
+    n = len(shape)
+    for size in range(1, min(4, n // 2 + 1)):
+        if shape[-size:] == shape[-2 * size:-size]:
+            return size
+    end, at = shape[-4:], n
+    while n >= 8 and (at := shape.rfind(end, 0, at + 3)) >= 0 and 2 * (size := n - 4 - at) <= n:
+        if size >= 4 and shape[-size:] == shape[-2 * size:-size]:
+            return size
+    return 0
 
 
 def page_stream(html: str) -> tuple[list[str], list[tuple[int, str]]]:
@@ -54,17 +67,21 @@ def page_stream(html: str) -> tuple[list[str], list[tuple[int, str]]]:
     tokens: list[str] = []
     texts: list[list] = []
     held: list[str] = []
+    letters: dict[str, str] = {}
+    shape = ""  # one letter for each token
 
     def add(token: str) -> None:
+        nonlocal shape
         tokens.append(token)
-        for size in range(1, min(_LONGEST_GROUP, len(tokens) // 2) + 1):
-            if tokens[-size] == tokens[-2 * size] and tokens[-size:] == tokens[-2 * size:-size]:
-                del tokens[-size:]
-                for text in reversed(texts):
-                    if text[0] < len(tokens):
-                        break
-                    text[0] -= size
-                return
+        shape += letters.setdefault(token, chr(0x10000 + len(letters)))
+        size = repeated_end(shape)
+        if size:
+            del tokens[-size:]
+            shape = shape[:-size]
+            for text in reversed(texts):
+                if text[0] < len(tokens):
+                    break
+                text[0] -= size
 
     def end_text() -> None:
         text = " ".join(unescape("".join(held)).split())
@@ -98,17 +115,20 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - 2 ** 63
 
 
-def _surroundings(tokens: list[str], layout: bool = False) -> list[tuple[bool, bool]]:
-    """For each token: is it inside content markup, and inside furniture?
+def _surroundings(tokens: list[str], layout: bool = False) -> list[tuple[bool, bool, bool]]:
+    """For each token: is it inside content markup, inside furniture, and inside
+    something whose labels only hint at furniture?
 
-    Furniture is known by its element or by its labels. A main element is
-    content whatever labels the containers around it have. With ``layout``, so
-    is an article.
+    Furniture is known by its element or by a whole label ("comments"). A label
+    that merely contains such a word ("comment-on-war") is a hint inside
+    content, and the wrapper decides; around content it counts as furniture. A
+    main element is content whatever labels the containers around it have.
+    With ``layout``, so is an article.
     """
-    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+    stack: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
     out = []
     for token in tokens:
-        name = token.lstrip("</").split(" ")[0]
+        name, *labels = token.lstrip("</").split(" ")
         if token.startswith("</"):
             if any(open_name == name for open_name, *_ in stack):
                 while stack.pop()[0] != name:
@@ -116,16 +136,20 @@ def _surroundings(tokens: list[str], layout: bool = False) -> list[tuple[bool, b
         elif token != _TEXT:
             while stack[-1][0] in _SELF_CLOSING and name in _SELF_CLOSING | {"h1", "h2", "h3", "div", "section"}:
                 stack.pop()
-            _, content, furniture, labelled = stack[-1]
+            _, content, furniture, labelled, hinted = stack[-1]
             if name == "main" or (layout and name == "article" and not content):
                 labelled = False
+            inside = content
             content = content or name in _CONTENT
             # A header inside an article holds its title; elsewhere it is the page's.
             known = _FURNITURE if content else _FURNITURE | {"header"}
             furniture = furniture or name in known
-            labelled = labelled or (name not in _WHOLE and not known.isdisjoint(re.split("[^a-z]+", token)))
-            stack.append((name, content, furniture, labelled))
-        out.append((stack[-1][1], stack[-1][2] or stack[-1][3]))
+            if name not in _WHOLE:
+                part = not known.isdisjoint(re.split("[^a-z]+", " ".join(labels)))
+                labelled = labelled or not known.isdisjoint(labels) or (part and not inside)
+                hinted = hinted or part
+            stack.append((name, content, furniture, labelled, hinted))
+        out.append((stack[-1][1], stack[-1][2] or stack[-1][3], stack[-1][4]))
     return out
 
 
@@ -165,7 +189,7 @@ def infer_wrapper(streams: list[tuple[list[str], list[int | None], int]]) -> tup
 
 
 def _content_places(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per stream of one host: the places whose text is content."""
+    """Per stream of one host, or of a share of its streams: the places whose text is content."""
     rows = rows.sort_values(["pages", "stream"], ascending=[False, True])
     streams = [s.split("\n") for s in rows["stream"]]
     hashes = []
@@ -183,7 +207,8 @@ def _content_places(rows: pd.DataFrame) -> pd.DataFrame:
         # Articles in labelled containers are comments or teasers, unless the page has no others.
         for layout in (False, True):
             around = _surroundings(tokens, layout)
-            texts = [i for i, t in enumerate(tokens) if t == _TEXT and not around[i][1]]
+            texts = [i for i, t in enumerate(tokens) if t == _TEXT and not around[i][1]
+                     and (varies[places[i]] or not (around[i][2] and several))]
             marked = [i for i in texts if around[i][0]]
             if marked:
                 break
@@ -198,7 +223,9 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
     decoded. A page without main text, or with NULL or empty markup, gets an
     empty text. Pages without a URL are taken as one host. Inside article or
     main elements everything but furniture is content; on pages without such
-    markup, content is the text that differs between the host's pages.
+    markup, content is the text that differs between the host's pages. A block
+    whose labels hint at furniture is left out if all pages say the same there.
+    Repeated rows each get their text and count as one page for the wrapper.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[^/]*//([^/?#]+)", 1))
     read = pages.withColumn("__host", host).withColumn("__html", F.coalesce(F.col(html_col), F.lit("")))
@@ -229,7 +256,10 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
     streams = seen.groupBy(*key, "said").agg(F.min("stream").alias("stream")).groupBy(*key).agg(
         F.min("stream").alias("stream"), F.count(F.lit(1)).alias("pages")).join(slots, key, "left").withColumn(
         "slots", F.coalesce("slots", F.array().cast("array<struct<place:int,hash:long,varies:boolean>>")))
-    content = materialize(streams.groupBy("__host").applyInPandas(
+    # A host with many streams is dealt to several tasks; each still sees enough pages to tell what varies.
+    counts = small_side(materialize(streams.groupBy("__host").agg(F.ceil(F.count(F.lit(1)) / STREAMS).alias("shares"))))
+    dealt = streams.join(counts, "__host").withColumn("share", F.pmod("stream_key", "shares")).drop("shares")
+    content = materialize(dealt.groupBy("__host", "share").applyInPandas(
         _content_places, "__host string, stream_key long, place array<int>"))
 
     parsed = F.pandas_udf(read_texts, "stream_key long, texts array<struct<place:int,text:string>>")

@@ -286,3 +286,37 @@ def test_replies_link_the_latest_turn_that_said_a_passage(spark):
     rows = {r.turn: r for r in found.collect()}
     assert [rows[n].parent_turn for n in range(7)] == [None, None, None, None, 3, 0, 0]
     assert [rows[n].n_linked for n in range(4, 7)] == [1, 3, 2]
+
+
+def test_page_texts_keep_varying_blocks_with_telling_labels(spark):
+    # Invented pages: labels that contain furniture words, around varying and constant text.
+    page = "<article><p>Story {0}</p><div class='share-price'>Up {0}</div><section id='comment-on-war'>View {0}</section>" \
+           "<div class='follow-related'>Read on</div><div class='comments'>Reader {0}</div></article>"
+    rows = [(n, "https://a.example/", page.format(n)) for n in range(3)]
+    schema = "page_id long, url string, html string"
+    found = {r.page_id: r.text for r in page_wrappers.extract_main_text(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {n: f"Story {n} Up {n} View {n}" for n in range(3)}
+    assert page_wrappers.extract_main_text(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_repeated_groups_fold_at_any_length():
+    block = "".join(f"<div class=c{chr(97 + k)}><p>{{0}}</div>" for k in range(12))
+    streams = {tuple(page_wrappers.page_stream("<main>" + "".join(block.format(n) for n in range(times)) + "</main>")[0])
+               for times in (1, 2, 5)}
+    assert len(streams) == 1
+    for shape in ("abab", "aa", "abcdeabcde", "xabcdabcd", "abcdefgabcdefh", "abcabdabcabd", "", "a"):
+        sizes = [k for k in range(1, len(shape) // 2 + 1) if shape[-k:] == shape[-2 * k:-k]]
+        assert page_wrappers.repeated_end(shape) == (sizes or [0])[0]
+
+
+def test_page_texts_of_stored_pages_are_their_articles(spark, sf_mid):
+    """The stored pages hold their text in one article element."""
+    import re
+    from html import unescape
+    pages = spark.read.parquet(f"{sf_mid}/pages.parquet")
+    found = {r.page_id: r.text for r in page_wrappers.extract_main_text(pages).collect()}
+    for row in pages.collect():
+        article = re.search("<article>(.*?)(?:</article>|$)", row.html, re.S)[1]
+        blocks = re.split(r"</?(?:p|h1|ul|li|div)>", article.replace("<br>", " "))
+        texts = [" ".join(unescape(re.sub("<[^>]*>", "", b)).split()) for b in blocks]
+        assert found[row.page_id] == " ".join(filter(None, texts))
