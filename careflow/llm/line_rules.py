@@ -6,9 +6,10 @@ different documents of one host carry is page furniture, not content: such
 lines are removed, and a document with too little left is rejected.
 
 Equal texts of a host count as one document. Many near copies of a document
-still make all its lines frequent, and would all be rejected. One text is
-therefore kept for each line that is the rarest frequent one of rejected texts:
-near copies have that line in common, and other documents rarely do.
+still make all its lines frequent, so all of them are rejected. A pipeline that
+drops near copies later can spare one text for each line that is the rarest
+frequent one of rejected texts: near copies have that line in common, and other
+documents rarely do.
 
 Everything is DataFrame functions. Arrays are only ever passed as arguments of
 higher-order functions, never referenced from inside a lambda, so each is
@@ -27,7 +28,6 @@ from careflow.sources.tables import read_table
 _SPACE = r"[\x20\x09-\x0D]+"
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
 _SYMBOL = "[#*$%&|<>]"
-_PLACE = (1 << 26) - 1  # places of words in a text
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 50  # per cent of words
@@ -46,22 +46,19 @@ def _with_covered_words(df: DataFrame) -> DataFrame:
     """Replace ``windows`` by ``n_repeat_words``, the number of words inside
     windows that occur twice or more.
 
-    Each window becomes one number, its hash's upper bits followed by its
-    place, so sorting plain numbers puts equal windows side by side. The places
-    of windows with an equal neighbour are ordered again, and each adds the
-    words up to the next one, three at most. Texts without equal windows skip
-    the sorting. Each array has a step of its own, because the next one reads
-    it more than once.
+    Sorting the windows with their places puts equal ones side by side. The
+    places of windows with an equal neighbour are ordered again, and each adds
+    the words up to the next one, three at most. Texts without equal windows
+    skip the sorting. Each array has a step of its own, because the next one
+    reads it more than once.
     """
     others = [c for c in df.columns if c != "windows"]
     after_first = lambda array: F.slice(array, F.lit(2), F.greatest(F.size(array), F.lit(1)))
-    place = lambda number: number.bitwiseAND(_PLACE).cast("int")
-    window = lambda number: F.get("windows", place(number))
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    placed = df.select(*others, "windows", F.when(repeats, F.sort_array(F.transform(
-        "windows", lambda h, i: h.bitwiseAND(~_PLACE).bitwiseOR(i.cast("long"))))).alias("placed"))
+    placed = df.select(*others, F.when(repeats, F.sort_array(F.transform(
+        "windows", lambda h, i: F.struct(h.alias("window"), i.alias("place"))))).alias("placed"))
     twins = F.zip_with("placed", after_first("placed"), lambda a, b: F.when(
-        (a.bitwiseXOR(b) >= 0) & (a.bitwiseXOR(b) <= _PLACE) & (window(a) == window(b)), F.array(place(a), place(b))))
+        a["window"] == b["window"], F.array(a["place"], b["place"])))
     places = placed.select(*others, F.sort_array(F.array_distinct(F.flatten(F.filter(
         twins, lambda t: t.isNotNull())))).alias("places"))
     steps = F.zip_with("places", after_first("places"),
@@ -119,9 +116,10 @@ def frequent_lines(texts: DataFrame, max_documents: int) -> DataFrame:
         F.col("documents") > max_documents)
 
 
-def _verdicts(measures: DataFrame, max_documents: int) -> DataFrame:
+def _verdicts(measures: DataFrame, max_documents: int, spare_copies: bool = False) -> DataFrame:
     """(host, text_key, left_share, passed, frequent) of each text that failed the
-    base rules or has frequent lines; ``frequent`` lists the lines to remove."""
+    base rules or has frequent lines; ``frequent`` lists the lines to remove.
+    With ``spare_copies``, one text passes for each rarest line of rejected ones."""
     texts = materialize(measures.select("host", "text_key", "base_failed", "lines").dropDuplicates(["host", "text_key"]))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["chars"])
     lines = texts.filter(~F.col("base_failed")).select("host", "text_key", total.alias("total"), F.inline("lines"))
@@ -130,7 +128,7 @@ def _verdicts(measures: DataFrame, max_documents: int) -> DataFrame:
         F.sum("chars").alias("removed"), F.min(F.struct("documents", "hash")).alias("rarest"),
         F.collect_set("hash").alias("frequent")).select(
         "host", "text_key", (100 * (1 - F.col("removed") / F.col("total"))).alias("left_share"), "rarest", "frequent"))
-    spared = found.filter(F.col("left_share") < MIN_LEFT_SHARE).groupBy("host", "rarest").agg(
+    spared = found.filter((F.col("left_share") < MIN_LEFT_SHARE) & F.lit(spare_copies)).groupBy("host", "rarest").agg(
         F.min("text_key").alias("text_key")).select("host", "text_key", F.lit(True).alias("spared"))
     none = F.array().cast("array<long>")
     failed = texts.filter("base_failed").select("host", "text_key", F.lit(100.0).alias("left_share"),
@@ -149,9 +147,9 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept`` and
     ``left_share`` (per cent of characters in lines that are not frequent) and
     ``text`` without its frequent lines, besides ``host`` and ``text_key``, which
-    decide the verdict together. A text spared as the one of its near copies
-    keeps all lines; so does one that fails the base rules. A
-    NULL text counts as empty and fails the base rules; rows with a NULL host
+    decide the verdict together. A document with under a fifth of its
+    characters left is rejected. A text that fails the base rules keeps its
+    lines. A NULL text counts as empty and fails the base rules; rows with a NULL host
     form one host. Repeated rows each get a row.
     """
     # Texts are measured again rather than stored: only what became of a few travels.
@@ -166,9 +164,10 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_rejected(docs: DataFrame, text_col: str = "text", host_col: str = "source",
                   max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``docs`` without the rejected rows, and their texts without frequent
-    lines; all columns are kept."""
+    lines; all columns are kept. Of near copies that only reject each other, one
+    stays with all its lines, so that no story is lost with its copies."""
     measures = base_measures(docs.select(text_col, host_col), text_col, text_col, host_col)
-    verdicts = small_side(materialize(_verdicts(measures, max_documents).select(
+    verdicts = small_side(materialize(_verdicts(measures, max_documents, spare_copies=True).select(
         F.col("host").alias("__host"), F.col("text_key").alias("__key"), F.col("passed").alias("__passed"),
         F.col("frequent").alias("__frequent"))))
     own = [F.coalesce(docs[host_col].cast("string"), F.lit("")) == F.col("__host"),

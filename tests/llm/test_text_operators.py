@@ -175,7 +175,7 @@ def test_line_rules_drop_page_furniture_but_not_copies(spark, docs, empty):
     judged = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"),
                                         max_documents=2).collect()
     assert all(r.kept for r in judged if r.doc_id >= 10)
-    assert sum(r.kept for r in judged if r.doc_id < 10) == 1 and all(r.left_share < 20 for r in judged if r.doc_id < 10)
+    assert all(not r.kept and r.left_share < 20 for r in judged if r.doc_id < 10)
     measured = {r.doc_id: r for r in line_rules.judge_documents(docs).collect()}
     assert measured[5].n_words == 0 and not measured[5].kept
     assert measured[3].n_words == 4 and measured[9].base_failed
@@ -183,17 +183,39 @@ def test_line_rules_drop_page_furniture_but_not_copies(spark, docs, empty):
     assert line_rules.judge_documents(empty).count() == 0
 
 
-def test_line_rules_reject_depleted_documents_and_spare_one_near_copy(spark):
+def test_line_rules_reject_depleted_documents_but_filtering_spares_one_near_copy(spark):
     long = lambda name: " ".join(f"{name}{i}" for i in range(40))
     # Made-up pages: 30 are furniture and one short line; 20 near copies each of two stories carry the furniture too.
     furniture = "\n".join(long(f"menu{k}x") for k in range(5))
     rows = [(n, f"{furniture}\nown {n}", "h") for n in range(30)]
     rows += [(100 * s + n, "\n".join([furniture, *(long(f"story{s}x{k}x") for k in range(4)), f"seen {n}"]), "h")
              for s in (1, 2) for n in range(20)]
-    judged = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"),
-                                        max_documents=10).collect()
-    kept = sorted(r.doc_id // 100 for r in judged if r.kept)
-    assert kept == [0, 1, 2]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert not any(r.kept for r in line_rules.judge_documents(pages, max_documents=10).collect())
+    assert sorted(r.doc_id // 100 for r in line_rules.drop_rejected(pages, max_documents=10).collect()) == [0, 1, 2]
+
+
+def test_line_rule_measures_equal_plain_counting(spark, sf_small):
+    import re
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    odd = spark.createDataFrame([(-1, "a b c a b c\n \n\x0b\na b c\na b c\u00a0|#"), (-2, None), (-3, "\n\n")],
+                                "doc_id long, text string")
+    docs = docs.unionByName(odd, allowMissingColumns=True)
+    found = {r.doc_id: r for r in line_rules.judge_documents(docs).collect()}
+    for row in docs.collect():
+        text, r = row.text or "", found[row.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        runs = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        seen, covered = {}, set()
+        for i, run in enumerate(runs):
+            seen.setdefault(run, []).append(i)
+        for places in seen.values():
+            covered |= {i + k for i in places for k in range(3)} if len(places) > 1 else set()
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+            len(covered))
+        assert r.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
 
 
 def test_line_rules_remove_frequent_lines_from_texts(spark):
