@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from careflow.functions.numbering import dense_number
 from careflow.llm.encoders import shared_text_ids
+from careflow.llm.joins import small_side, stored
 from careflow.session import materialize
 from careflow.sources.tables import read_table
 
@@ -181,16 +182,27 @@ def pack(pieces: DataFrame, capacity: int, order: tuple[str, ...] = ("doc_id", "
     return numbered.withColumn("__place", place("__position")).select(*kept, "__place.sequence_id", "__place.offset")
 
 
-def sequences(packed: DataFrame) -> DataFrame:
+def sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Join packed pieces that still carry ``ids`` into one row per sequence:
-    ``sequence_id``, ``length`` and ``ids`` in offset order. A group holds at
-    most one sequence's ids."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    ``sequence_id``, ``length``, ``doc_ids`` (the document of each piece) and
+    ``ids``, both in offset order. A group holds at most one sequence's ids."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids", F.col(id_col).alias("doc_id"))))
     return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("__parts")).select(
-        "sequence_id", "length",
+        "sequence_id", "length", F.transform("__parts", lambda part: part["doc_id"]).alias("doc_ids"),
         F.aggregate("__parts", F.lit(b""), lambda done, part: F.concat(done, part["ids"])).alias("ids"))
 
 
+def pack_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
+    """All documents as packed token sequences, one row each (see ``sequences``).
+
+    Pieces are encoded once and stored. Only their lengths take part in the
+    packing; the ids join their places at the end.
+    """
+    pieces = stored(token_pieces(docs, tokenizer_file, capacity).withColumn("row", F.monotonically_increasing_id()))
+    places = materialize(pack(pieces.select("row", "length"), capacity, order=("row",)).drop("length"))
+    return sequences(pieces.join(small_side(places), "row"))
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
     """Place every document's token pieces; ids are reduced to a CRC-32."""
     pieces = token_pieces(docs, tokenizer_file, capacity)
