@@ -43,8 +43,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place of every document's tokens in sequences of 2048."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    """Every document's tokens in sequences of at most 2048."""
+    return packing.pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
 
 
 STAGES = [
