@@ -3,8 +3,7 @@
     python -m careflow <job> <folder> [--out PATH] [--show N] [--master URL]
                                       [--checkpoint-dir DIR]
 
-``<job>`` is a function of ``careflow.plans.table_jobs``, ``ingest_jobs``,
-``refresh_jobs`` or ``model_jobs`` taking (spark, folder). With ``--out`` the
+``<job>`` is a function of a module of ``careflow.plans`` taking (spark, folder). With ``--out`` the
 result is written as Parquet (the path must not exist yet); otherwise the
 first ``--show`` rows are printed. ``python -m careflow --list`` lists jobs.
 """
@@ -15,9 +14,10 @@ import argparse
 import inspect
 import sys
 
-from careflow.plans import ingest_jobs, model_jobs, refresh_jobs, table_jobs
+from careflow.plans import (feature_jobs, ingest_jobs, model_jobs, omop_jobs, refresh_jobs, research_jobs,
+                            table_jobs)
 
-MODULES = (table_jobs, ingest_jobs, refresh_jobs, model_jobs)
+MODULES = (table_jobs, ingest_jobs, refresh_jobs, model_jobs, omop_jobs, feature_jobs, research_jobs)
 
 
 def jobs() -> dict:
