@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from careflow.operators.ingest import append_batch, read_landed
 from careflow.schemas import CHILD_TABLES
+from careflow.session import materialize
 
 DELIVERED = "delivered_at"
 
@@ -24,12 +25,18 @@ def split_deliveries(delivered: DataFrame, landed: DataFrame, enc: DataFrame) ->
     An encounter without landed child rows lands with its earliest delivery;
     all other rows are late. Both keep the delivery's columns.
     """
-    ids = enc.filter(F.col("id").isNotNull()).select(F.col("id").alias("encounter")).distinct()
-    known = delivered.join(ids, "encounter", "left_semi")
-    done = landed.filter(F.col("encounter").isNotNull()).select("encounter").distinct().withColumn("__done", F.lit(True))
-    first = known.groupBy("encounter").agg(F.min(DELIVERED).alias("__first"))
-    dated = known.join(first.join(done, "encounter", "left"), "encounter")
-    ordinary = F.col("__done").isNull() & (F.col(DELIVERED) == F.col("__first"))
+    def seen(rows: DataFrame, where: str, column: str = "encounter", at=F.lit(None).cast("timestamp")) -> DataFrame:
+        return rows.filter(F.col(column).isNotNull()).select(
+            F.col(column).alias("encounter"), at.alias("__at"),
+            *[F.lit(where == place).alias(place) for place in ("__known", "__done", "__new")])
+
+    # One aggregate says all about an encounter, so a task holds one table of encounters and not one for every question.
+    seen_anywhere = seen(enc, "__known", "id").unionByName(seen(landed, "__done")).unionByName(
+        seen(delivered, "__new", at=F.col(DELIVERED)))
+    encounters = seen_anywhere.groupBy("encounter").agg(
+        F.min("__at").alias("__first"), *[F.max(c).alias(c) for c in ("__known", "__done", "__new")])
+    dated = materialize(delivered.join(encounters.filter("__known AND __new"), "encounter"))
+    ordinary = ~F.col("__done") & (F.col(DELIVERED) == F.col("__first"))
     return dated.filter(ordinary).select(*delivered.columns), dated.filter(~ordinary).select(*delivered.columns)
 
 
