@@ -113,3 +113,17 @@ def test_visits_chosen_without_candidates_are_the_same(spark, table_dir):
     (omop_jobs.omop_incidence_rates, omop_events.INCIDENCE_RATES_SQL)])
 def test_stored_tables_match_duckdb_sql(spark, table_dir, job, sql):
     compare.assert_same(job(spark, table_dir), compare.duck(table_dir), sql)
+
+
+def test_visit_choice_compares_no_whole_encounters(spark):
+    enc = spark.createDataFrame(
+        [("e1", "p", "emergency", dt.datetime(2020, 1, 1, 8), dt.datetime(2020, 1, 1, 9))] * 2
+        + [("e2", "p", "hospice", dt.datetime(2020, 1, 1, 8), dt.datetime(2020, 1, 1, 9))],
+        "id string, patient string, encounterclass string, start timestamp, stop timestamp")
+    visit = spark.createDataFrame([(7, "e1", "p", "emergency", dt.datetime(2020, 1, 1, 8), dt.datetime(2020, 1, 1, 9))],
+                                  "visit_occurrence_id long, encounter_id string, patient string, encounterclass string, "
+                                  "visit_start_date timestamp, visit_end_date timestamp")
+    found = visits.visit_of_encounters(enc, visit)
+    assert sorted(map(tuple, found.collect())) == [("e1", 7), ("e2", None)]
+    # Repeats meet in the last grouping by id, so they need no shuffle of their own.
+    assert "Deduplicate" not in found._jdf.queryExecution().analyzed().toString()
