@@ -43,6 +43,19 @@ def test_forest_learns_planted_signal_and_round_trips(spark, scratch):
     assert sorted(map(tuple, scored.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
 
 
+def test_large_data_fills_tasks_before_adding_more(spark):
+    def tasks(**sizes):
+        prepared = models.prepare_training(data, FEATS, **sizes)
+        assert prepared.data.count() == data.filter("split != 'test'").count()
+        prepared.data.unpersist()
+        return prepared.data.rdd.getNumPartitions()
+
+    data = _data(spark, n=600)
+    assert tasks(rows_per_task=100) == 6
+    assert tasks(rows_per_task=10) == 24
+    assert tasks(rows_per_task=10, trees=1_000_000) == 30
+
+
 def test_tuning_logs_every_trial_within_space(spark, scratch):
     data = _data(spark, n=600)
     lookups = (FeatureLookup("t", "id", "id", FEATS),)
